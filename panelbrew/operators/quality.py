@@ -96,7 +96,7 @@ def overview(df: DataFrame, dataset: str) -> DataFrame:
     return stack_rows(df.agg(*aggs), structs)
 
 
-def _distinct_value(df: DataFrame, name: str):
+def distinct_value(df: DataFrame, name: str):
     """The value compared for distinct counts: NaN as null, -0.0 equal to 0.0."""
     col = value_or_null(df, name)
     return normalized_zero(col) if is_floating(df.schema[name].dataType) else col
@@ -111,7 +111,7 @@ def data_dictionary(df: DataFrame, approximate: bool = False, rsd: float = 0.02)
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(df.columns):
-        value = _distinct_value(df, c)
+        value = distinct_value(df, c)
         aggs.append((F.approx_count_distinct(value, rsd) if approximate else F.count_distinct(value))
                     .alias(f"_d{i}"))
         aggs.append(F.count_if(missing(df, c)).alias(f"_m{i}"))
