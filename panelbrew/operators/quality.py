@@ -102,26 +102,40 @@ def distinct_value(df: DataFrame, name: str):
     return normalized_zero(col) if is_floating(df.schema[name].dataType) else col
 
 
-def data_dictionary(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
-    """Per column: DDL type, distinct non-null values and null percentage (half to even).
+def distinct_counts(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+    """Distinct non-null values per column: ``(col, n_distinct)``.
 
-    Exact mode counts every distinct value (Spark expands the rows once per column and
-    aggregates in two stages). ``approximate=True`` uses HyperLogLog++ sketches with
-    relative standard deviation ``rsd`` instead: fixed memory per column at any size.
+    Exact counts run one single-column ``distinct`` per column in one job; each branch
+    scans only its own column and aggregates in two stages, so no row is copied once per
+    column. ``approximate=True`` uses HyperLogLog++ sketches with relative standard
+    deviation ``rsd`` instead: one pass, fixed memory per column at any size.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(df.columns):
-        value = distinct_value(df, c)
-        aggs.append((F.approx_count_distinct(value, rsd) if approximate else F.count_distinct(value))
-                    .alias(f"_d{i}"))
-        aggs.append(F.count_if(missing(df, c)).alias(f"_m{i}"))
+    if approximate:
+        aggs = [F.approx_count_distinct(distinct_value(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(df.columns)]
+        structs = [F.struct(F.lit(c).alias("col"), F.col(f"_d{i}").cast("bigint").alias("n_distinct"))
+                   for i, c in enumerate(df.columns)]
+        return stack_rows(df.agg(*aggs), structs)
+    branches = []
+    for c in df.columns:
+        values = df.select(distinct_value(df, c).alias("v")).where(F.col("v").isNotNull()).distinct()
+        branches.append(values.agg(F.count(F.lit(1)).cast("bigint").alias("n_distinct"))
+                              .select(F.lit(c).alias("col"), "n_distinct"))
+    return union_all(branches)
+
+
+def data_dictionary(df: DataFrame, approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+    """Per column: DDL type, distinct non-null values and null percentage (half to even)."""
+    nulls = column_nulls(df).select(
+        F.col("column_name").alias("col"), "position", "data_type",
+        round_half_even(F.try_divide(F.col("n_nulls") * 100.0, F.col("n_rows")), 2).alias("null_pct"))
     distinct_name = "approx_nunique" if approximate else "nunique"
     distinct_type = "double" if approximate else "bigint"
-    structs = [F.struct(F.lit(c).alias("col"), F.lit(ddl_name(df.schema[c].dataType)).alias("dtype"),
-                        F.col(f"_d{i}").cast(distinct_type).alias(distinct_name),
-                        round_half_even(F.try_divide(F.col(f"_m{i}") * 100.0, F.col("_n")), 2).alias("null_pct"))
-               for i, c in enumerate(df.columns)]
-    return stack_rows(df.agg(*aggs), structs)
+    counts = distinct_counts(df, approximate, rsd)
+    # both sides have one row per column of the table
+    out = nulls.join(F.broadcast(counts), on="col")
+    return out.orderBy("position").select(
+        "col", F.col("data_type").alias("dtype"), F.col("n_distinct").cast(distinct_type).alias(distinct_name),
+        "null_pct")
 
 
 def top_missing(df: DataFrame, k: int = 10) -> DataFrame:
