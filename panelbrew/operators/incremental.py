@@ -5,8 +5,9 @@ the features and the exact (decimal) monthly volume behind them. A refresh reads
 latest version before ``T``, adds the rows loaded since, and recomputes only the
 customers that received rows, over their whole series: a late row can change its own
 month and every later window. Other customers' rows are carried over as stored.
-Rerunning a refresh for the same cutoff returns the committed version unchanged, and a
-version whose write was interrupted has no commit marker and is ignored.
+Each attempt at a version writes its own run folder; rerunning a refresh for the same
+cutoff returns the committed version unchanged, and an interrupted attempt has no commit
+marker and is ignored. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from panelbrew.functions.columns import EXACT_SUM_TYPE
 from panelbrew.operators import features as ft
-from panelbrew.sources.sinks import write_table
-from panelbrew.sources.storage import child_folders, committed
+from panelbrew.sources.sinks import latest_run, write_run
+from panelbrew.sources.storage import child_folders
 
 KEY = ["id_cliente", "id_periodo"]
 REFRESH_COLUMNS = ["id_cliente", "id_periodo", "volumen", "volumen_sem", "volumen_sem_dif6",
@@ -52,7 +53,7 @@ def refresh_columns(panel: DataFrame) -> DataFrame:
 def latest_version(spark: SparkSession, store: str, before: str | None = None) -> str | None:
     """Label of the newest committed version, optionally strictly before ``before``."""
     labels = [name.split("=", 1)[1] for name in child_folders(spark, store) if name.startswith("cutoff=")]
-    labels = [lab for lab in labels if committed(spark, f"{store}/cutoff={lab}")]
+    labels = [lab for lab in labels if latest_run(spark, f"{store}/cutoff={lab}") is not None]
     if before is not None:
         labels = [lab for lab in labels if lab < before]
     return max(labels) if labels else None
@@ -65,23 +66,23 @@ def refresh(spark: SparkSession, sales: DataFrame, store: str, cutoff: datetime)
     """
     label = cutoff_label(cutoff)
     target = f"{store}/cutoff={label}"
-    if committed(spark, target):
-        return spark.read.parquet(target)
+    done = latest_run(spark, target)
+    if done is not None:
+        return spark.read.parquet(done)
     previous = latest_version(spark, store, before=label)
     loaded = sales.where(F.col("fecha_carga") <= F.lit(cutoff))
     if previous is None:
         table = refresh_columns(exact_panel(loaded))
     else:
         prev_cut = datetime.strptime(previous, "%Y%m%dT%H%M%S%f")
-        old = spark.read.parquet(f"{store}/cutoff={previous}")
+        old = spark.read.parquet(latest_run(spark, f"{store}/cutoff={previous}"))
         delta = exact_panel(loaded.where(F.col("fecha_carga") > F.lit(prev_cut)))
         touched = delta.select("id_cliente").distinct()
         kept = old.join(touched, on="id_cliente", how="left_anti")
         old_touched = old.join(touched, on="id_cliente", how="left_semi").select(*KEY, "volumen_exact")
         merged = old_touched.unionByName(delta).groupBy(*KEY).agg(F.sum("volumen_exact").alias("volumen_exact"))
         table = kept.unionByName(refresh_columns(merged))
-    write_table(table, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_run(table, target))
 
 
 def refresh_through(spark: SparkSession, sales: DataFrame, store: str, cutoffs: list[datetime]) -> DataFrame:

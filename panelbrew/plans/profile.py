@@ -18,7 +18,7 @@ from panelbrew.plans.audit import analysed_datasets
 from panelbrew.plans.features import enriched_monthly, enriched_sales, feature_table
 from panelbrew.session import output_dir
 from panelbrew.sources.schemas import BEER, NON_ALCOHOLIC, TABLE_KEYS
-from panelbrew.sources.sinks import write_report
+from panelbrew.sources.sinks import write_and_read, write_report
 from panelbrew.sources.tables import load_staging, read_staging_table
 
 
@@ -134,9 +134,15 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
 
 
 def profile_table(spark: SparkSession, df: DataFrame, name: str, path: str,
-                  keys: list[str] | None = None) -> DataFrame:
-    """Write every profile section of ``df`` under ``path`` and list what was written."""
-    written = write_report(profile_sections(df, keys), path)
+                  keys: list[str] | None = None, materialize: bool = False) -> DataFrame:
+    """Write every profile section of ``df`` under ``path`` and list what was written.
+
+    ``materialize=True`` first writes ``df`` itself to ``<path>/_input`` and profiles the
+    stored copy, so a derived table (joins, windows) is computed once, not once per section.
+    """
+    if materialize:
+        df = write_and_read(spark, df, f"{path}/_input")
+    written = write_report(profile_sections(df, keys), f"{path}/sections")
     rows = [(name, section, target, spark.read.parquet(target).count()) for section, target in written.items()]
     return spark.createDataFrame(rows, "dataset string, section string, path string, n_rows bigint")
 
@@ -157,7 +163,8 @@ def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     tables["ventas_analcoholicas_mensual"] = enriched_monthly(spark, base_dir, NON_ALCOHOLIC)
     tables["dataset_cervezas"] = feature_table(spark, base_dir, BEER)
     root = output_dir(spark, "profile_reports")
-    return union_all([profile_table(spark, df, name, f"{root}/{name}") for name, df in tables.items()])
+    return union_all([profile_table(spark, df, name, f"{root}/{name}", materialize=True)
+                      for name, df in tables.items()])
 
 
 DATASET_KEYS = {
@@ -169,14 +176,21 @@ DATASET_KEYS = {
 }
 
 
-def audit_sheets(df: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
-    """The audit tables written per dataset: schema, nulls, describe, outliers, rows."""
+def audit_sheets(df: DataFrame, columns: DataFrame, keys: list[str]) -> dict[str, DataFrame]:
+    """The tables written per dataset: schema, nulls, describe, outliers, outlier rows and
+    the quality checks. ``columns`` is the stored per-column audit of ``df``, so the
+    quantiles behind the describe and outlier sheets are computed only once."""
+    numeric = columns.where(F.col("count") > 0)
     sheets = {
         "schema": qa.overview(df, "dataset"),
         "nulos": qa.null_fractions(df),
-        "desc": st.describe(df),
-        "outliers": st.iqr_outlier_summary(df).orderBy(F.desc("pct_outliers"), "col"),
-        "out_rows": st.outlier_rows(df, keys),
+        "desc": columns.where(F.col("count").isNotNull()).select(
+            "col", "count", "mean", "std", "min", F.col("q1").alias("q25"), F.col("median").alias("q50"),
+            F.col("q3").alias("q75"), "max"),
+        "outliers": numeric.select("col", "count", "outliers", "pct_outliers", "q1", "q3",
+                                   (F.col("q3") - F.col("q1")).alias("iqr"), "lower", "upper", "min", "max")
+                           .orderBy(F.desc("pct_outliers"), "col"),
+        "out_rows": st.outlier_rows(df, keys, fences=numeric.select("col", "lower", "upper")),
         "top_missing": qa.top_missing(df, 10),
     }
     negatives = qa.domain_check(df, "liq_um", 0.0)
@@ -193,6 +207,7 @@ def sales_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
     root = output_dir(spark, "sales_audit_report")
     frames = []
     for name, df in analysed_datasets(spark, base_dir).items():
-        write_report(audit_sheets(df, DATASET_KEYS[name]), f"{root}/{name}")
-        frames.append(audit_columns(df).select(F.lit(name).alias("dataset"), "*"))
+        columns = write_and_read(spark, audit_columns(df), f"{root}/{name}/columns")
+        write_report(audit_sheets(df, columns, DATASET_KEYS[name]), f"{root}/{name}")
+        frames.append(columns.select(F.lit(name).alias("dataset"), "*"))
     return union_all(frames)

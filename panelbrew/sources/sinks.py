@@ -1,37 +1,69 @@
-"""Writes that survive a stop: whole-table overwrite and sets of report tables."""
+"""Writes that survive a stop and never delete: every write lands in a fresh run folder.
+
+A table written by a job is a folder holding one ``run=<id>`` sub-folder per completed or
+interrupted write. Run ids sort by time. Spark's committer adds ``_SUCCESS`` only when a
+write finished, so readers take the newest run that has it: a rerun after a stop
+replaces the visible table whole, an interrupted write is never read, and nothing is
+removed to get there.
+"""
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelbrew.sources.storage import child_folders, committed
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` whole.
 
-    Spark's overwrite commits task output only at job commit, so a rerun after a stop
-    rewrites the table from scratch; readers never see a mix of two runs' rows.
-    """
-    writer = df.write.mode("overwrite").format(fmt)
+def new_run_id() -> str:
+    """A time-ordered, unique folder id."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def write_run(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+              run_id: str | None = None) -> str:
+    """Write ``df`` to a new run folder under ``path`` and return that folder."""
+    target = f"{path.rstrip('/')}/run={run_id or new_run_id()}"
+    writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.save(target)
+    return target
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """The newest committed run folder of a table, or None."""
+    runs = [name for name in child_folders(spark, path) if name.startswith("run=")]
+    for name in sorted(runs, reverse=True):
+        folder = f"{path.rstrip('/')}/{name}"
+        if committed(spark, folder):
+            return folder
+    return None
+
+
+def read_latest(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    folder = latest_run(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed run under {path}")
+    return spark.read.format(fmt).load(folder)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
+    """Replace the visible table at ``path`` whole by writing a new run; returns its folder."""
+    return write_run(df, path, fmt, partition_by)
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` whole and return the stored table; the read cuts the lineage."""
-    write_table(df, path)
-    return spark.read.parquet(path)
+    """Write ``df`` as a new run and return the stored copy; the read cuts the lineage."""
+    return spark.read.parquet(write_table(df, path))
 
 
 def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each named report table to its own folder under ``path``.
+    """Write each named report table as a new run under ``<path>/<name>``.
 
-    Returns the folder of every table. Each table is overwritten whole.
+    All tables of one call share a run id. Returns the folder written for every table.
     """
-    written = {}
-    for name, df in tables.items():
-        target = f"{path.rstrip('/')}/{name}"
-        write_table(df, target, fmt=fmt)
-        written[name] = target
-    return written
+    run_id = new_run_id()
+    return {name: write_run(df, f"{path.rstrip('/')}/{name}", fmt, run_id=run_id) for name, df in tables.items()}

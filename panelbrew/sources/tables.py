@@ -29,21 +29,32 @@ def _check_schema(found: StructType, declared: StructType, path: str) -> None:
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
+def read_table(spark: SparkSession, path: str | None, schema: StructType | None = None,
                columns: list[str] | tuple[str, ...] | None = None,
-               where: Column | str | None = None, fmt: str = "parquet") -> DataFrame:
+               where: Column | str | None = None, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> DataFrame:
     """Scan a table with a declared schema, optionally projected and filtered.
 
-    The stored schema (file footers only, no data) is checked against ``schema`` first,
-    so missing or retyped columns raise :class:`SchemaMismatchError`. Projection and the
-    filter are plain DataFrame operations, so Catalyst prunes columns and pushes the
-    predicate into the Parquet scan.
+    The stored schema (file footers, or the database's column types for ``fmt="jdbc"``)
+    is checked against ``schema`` first, so missing or retyped columns raise
+    :class:`SchemaMismatchError`. Projection and the filter are plain DataFrame
+    operations, so Catalyst prunes columns and pushes the predicate into the Parquet scan
+    or the database query. A JDBC read takes ``url``, ``dbtable`` (or ``query``) and, for
+    a partitioned read, ``partitionColumn``, ``lowerBound``, ``upperBound`` and
+    ``numPartitions`` in ``options``; ``path`` is then unused.
     """
-    if schema is not None:
-        _check_schema(spark.read.format(fmt).load(path).schema, schema, path)
-        df = spark.read.format(fmt).schema(schema).load(path)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    source = path if path is not None else (options or {}).get("dbtable", fmt)
+    if fmt == "jdbc":
+        df = reader.load()
+        if schema is not None:
+            _check_schema(df.schema, schema, source)
+            df = df.select(*schema.names)
+    elif schema is not None:
+        _check_schema(reader.load(path).schema, schema, source)
+        df = spark.read.format(fmt).options(**(options or {})).schema(schema).load(path)
     else:
-        df = spark.read.format(fmt).load(path)
+        df = reader.load(path)
     if columns is not None:
         df = df.select(*columns)
     if where is not None:

@@ -1,9 +1,11 @@
 """Continuous ingest and running aggregates over the sales feed.
 
-Sinks are written with ``foreachBatch`` into one folder per micro-batch id, each written
-with overwrite. A batch replayed after a restart (same id, same rows, as the checkpoint
-guarantees) rewrites its own folder, so nothing is lost or written twice. Rows are never
-dropped for lateness: there is no watermark on the sales month.
+Sinks are written with ``foreachBatch`` into one folder per micro-batch id, and every
+write of a batch goes to a fresh ``attempt=<id>`` folder inside it. A batch replayed
+after a restart (same id, same rows, as the checkpoint guarantees) adds another attempt;
+readers take exactly one committed attempt per batch id, so nothing is lost, nothing is
+counted twice and nothing has to be deleted. Rows are never dropped for lateness: there
+is no watermark on the sales month.
 """
 
 from __future__ import annotations
@@ -13,14 +15,37 @@ from pyspark.sql import functions as F
 
 from panelbrew.functions.columns import EXACT_SUM_TYPE
 from panelbrew.operators import ingest as ig
-from panelbrew.sources.storage import child_folders
+from panelbrew.sources.sinks import new_run_id
+from panelbrew.sources.storage import child_folders, committed
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id:012d}"
+def _attempt_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch_id={batch_id:012d}/attempt={new_run_id()}"
+
+
+def committed_batches(spark: SparkSession, root: str, below: int | None = None) -> list[str]:
+    """One committed attempt folder per batch id (the earliest), optionally for ids < ``below``."""
+    chosen = []
+    for name in child_folders(spark, root):
+        if not name.startswith("batch_id=") or (below is not None and int(name.split("=", 1)[1]) >= below):
+            continue
+        folder = f"{root.rstrip('/')}/{name}"
+        for attempt in child_folders(spark, folder):
+            if attempt.startswith("attempt=") and committed(spark, f"{folder}/{attempt}"):
+                chosen.append(f"{folder}/{attempt}")
+                break
+    return chosen
+
+
+def read_batches(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """The rows of the chosen attempt folders, with the batch id as a column."""
+    if not folders:
+        raise FileNotFoundError(f"no committed batch under {root}")
+    df = spark.read.option("basePath", root).parquet(*folders)
+    return df.withColumn("batch_id", F.col("batch_id").cast("long")).drop("attempt")
 
 
 def _use_disk_state(spark: SparkSession) -> None:
@@ -31,11 +56,11 @@ def _use_disk_state(spark: SparkSession) -> None:
 
 def _written_rows(spark: SparkSession, root: str, batch_id: int, dates: list) -> DataFrame | None:
     """Clean rows written by earlier batches for the given load dates (partition pruned)."""
-    earlier = [n for n in child_folders(spark, root) if n.startswith("batch_id=") and n < f"batch_id={batch_id:012d}"]
+    earlier = committed_batches(spark, root, below=batch_id)
     if not earlier:
         return None
-    stored = spark.read.parquet(root)
-    return stored.where((F.col("batch_id") < batch_id) & F.col("load_date").isin(dates)).drop("batch_id", "load_date")
+    stored = read_batches(spark, root, earlier)
+    return stored.where(F.col("load_date").isin(dates)).drop("batch_id", "load_date")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean: str, quarantine: str) -> None:
@@ -46,7 +71,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean: st
     dates are read to find them.
     """
     tagged = ig.with_reason(batch)
-    tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id))
+    tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(_attempt_folder(quarantine, batch_id))
     cols = batch.columns
     valid = tagged.where(F.col("reason").isNull()).select(*cols).dropDuplicates(cols)
     dates = [r[0] for r in valid.select(F.to_date("fecha_carga").alias("d")).distinct().collect()]
@@ -55,7 +80,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean: st
         cond = [valid[c].eqNullSafe(seen[c]) for c in cols]
         valid = valid.join(seen, on=cond, how="left_anti")
     (valid.withColumn("load_date", F.to_date("fecha_carga"))
-          .write.mode("overwrite").partitionBy("load_date").parquet(_batch_folder(clean, batch_id)))
+          .write.mode("errorifexists").partitionBy("load_date").parquet(_attempt_folder(clean, batch_id)))
 
 
 def start_validated_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
@@ -71,11 +96,13 @@ def start_validated_ingest(spark: SparkSession, stream: DataFrame, out_dir: str,
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean rows written so far (seven sales columns)."""
-    return spark.read.parquet(f"{out_dir}/clean").drop("batch_id", "load_date")
+    root = f"{out_dir}/clean"
+    return read_batches(spark, root, committed_batches(spark, root)).drop("batch_id", "load_date")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+    root = f"{out_dir}/quarantine"
+    return read_batches(spark, root, committed_batches(spark, root)).drop("batch_id")
 
 
 def start_upsert_aggregate(spark: SparkSession, aggregated: DataFrame, out_dir: str, checkpoint: str,
@@ -88,7 +115,7 @@ def start_upsert_aggregate(spark: SparkSession, aggregated: DataFrame, out_dir:
     _use_disk_state(spark)
 
     def write(df, bid):
-        df.write.mode("overwrite").parquet(_batch_folder(out_dir, bid))
+        df.write.mode("errorifexists").parquet(_attempt_folder(out_dir, bid))
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -98,7 +125,7 @@ def start_upsert_aggregate(spark: SparkSession, aggregated: DataFrame, out_dir:
 
 def current_values(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
     """Latest value of every group in an upsert log (null keys are groups too)."""
-    log = spark.read.parquet(out_dir)
+    log = read_batches(spark, out_dir, committed_batches(spark, out_dir))
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
 

@@ -102,3 +102,20 @@ def test_streaming_running_volume_matches_batch(spark, tmp_path):
            for r in jobs.current_values(spark, out, ["id_categoria", "id_cliente", "id_periodo"]).collect()}
     assert got == {(7, 202301): (1.0, 3, T(2024, 1, 1)), (8, 202301): (2.0, 1, T(2023, 2, 3, 10, 0)),
                    (7, 202212): (3.0, 1, T(2024, 2, 1))}
+
+
+def test_a_replayed_batch_is_read_once(spark, tmp_path):
+    out = str(tmp_path / "out")
+    batch = sales_rows(spark, [row(), row(sku=9), row(cli=None)])
+    for _ in range(2):
+        jobs.ingest_batch(spark, batch, 0, f"{out}/clean", f"{out}/quarantine")
+    assert jobs.clean_table(spark, out).count() == 2
+    assert jobs.quarantine_table(spark, out).count() == 1
+
+
+def test_table_writes_add_runs_and_read_the_newest(spark, tmp_path):
+    from panelbrew.sources.sinks import read_latest, write_table
+    path = str(tmp_path / "t")
+    write_table(spark.range(3), path)
+    write_table(spark.range(5), path)
+    assert read_latest(spark, path).count() == 5
