@@ -103,8 +103,13 @@ def enriched_sales_correlations(spark: SparkSession, base_dir: str) -> DataFrame
     return cor.pearson(table, numeric_columns(table.schema))
 
 
-def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 30) -> dict[str, DataFrame]:
-    """Every section of an explorative profile of one table, as lazy DataFrames."""
+def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 30,
+                     rank_correlations: bool = True, interactions: bool = True) -> dict[str, DataFrame]:
+    """Every section of an explorative profile of one table, as lazy DataFrames.
+
+    ``rank_correlations`` (Spearman) and ``interactions`` (2-D bins) expand every row once
+    per column pair; for wide tables they dominate the cost and can be left out.
+    """
     measures = [c for c, _ in measure_columns(df.schema)]
     sections = {
         "overview": qa.overview(df, "table"),
@@ -119,11 +124,11 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
         "text_lengths": pr.text_length_profile(df),
         "words": pr.word_frequencies(df),
         "pearson": cor.pearson(df),
-        "spearman": cor.spearman(df),
+        "spearman": cor.spearman(df) if rank_correlations else None,
         "cramers_v": cor.cramers_v(df),
         "missing_patterns": pr.missing_patterns(df),
         "missing_correlations": cor.missing_indicator_correlations(df),
-        "interactions": cor.interaction_bins(df, measures, 10),
+        "interactions": cor.interaction_bins(df, measures, 10) if interactions else None,
         "duplicates": qa.duplicate_rows(df, 10),
         "alerts": alerts_of(df),
         "sample": pr.head_tail(df, 10),
@@ -134,7 +139,7 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
 
 
 def profile_table(spark: SparkSession, df: DataFrame, name: str, path: str,
-                  keys: list[str] | None = None, materialize: bool = False) -> DataFrame:
+                  keys: list[str] | None = None, materialize: bool = False, **sections) -> DataFrame:
     """Write every profile section of ``df`` under ``path`` and list what was written.
 
     ``materialize=True`` first writes ``df`` itself to ``<path>/_input`` and profiles the
@@ -142,7 +147,7 @@ def profile_table(spark: SparkSession, df: DataFrame, name: str, path: str,
     """
     if materialize:
         df = write_and_read(spark, df, f"{path}/_input")
-    written = write_report(profile_sections(df, keys), f"{path}/sections")
+    written = write_report(profile_sections(df, keys, **sections), f"{path}/sections")
     rows = [(name, section, target, spark.read.parquet(target).count()) for section, target in written.items()]
     return spark.createDataFrame(rows, "dataset string, section string, path string, n_rows bigint")
 
@@ -155,7 +160,12 @@ def profile_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles of the five extracts, the enriched line and monthly tables and the beer features."""
+    """Profiles of the five extracts, the enriched line and monthly tables and the beer features.
+
+    Every section except the pairwise rank correlations and 2-D bins, which for these
+    wide tables would expand each row once per column pair (they remain available per
+    table through ``profile_bundle``, ``spearman_correlations`` and ``interaction_bins``).
+    """
     tables = dict(analysed_datasets(spark, base_dir))
     tables["ventas_cervezas_enriquecidas"] = enriched_sales(spark, base_dir, BEER)
     tables["ventas_analcoholicas_enriquecidas"] = enriched_sales(spark, base_dir, NON_ALCOHOLIC)
@@ -163,7 +173,8 @@ def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     tables["ventas_analcoholicas_mensual"] = enriched_monthly(spark, base_dir, NON_ALCOHOLIC)
     tables["dataset_cervezas"] = feature_table(spark, base_dir, BEER)
     root = output_dir(spark, "profile_reports")
-    return union_all([profile_table(spark, df, name, f"{root}/{name}", materialize=True)
+    return union_all([profile_table(spark, df, name, f"{root}/{name}", materialize=True,
+                                    rank_correlations=False, interactions=False)
                       for name, df in tables.items()])
 
 

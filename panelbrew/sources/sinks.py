@@ -10,6 +10,7 @@ removed to get there.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +61,19 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(write_table(df, path))
 
 
-def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> dict[str, str]:
+def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet",
+                 parallel: int = 4) -> dict[str, str]:
     """Write each named report table as a new run under ``<path>/<name>``.
 
-    All tables of one call share a run id. Returns the folder written for every table.
+    All tables of one call share a run id. Up to ``parallel`` tables are written at once:
+    report tables are small jobs, and submitting several keeps the cluster busy while
+    each one waits on its few tasks. Returns the folder written for every table.
     """
     run_id = new_run_id()
-    return {name: write_run(df, f"{path.rstrip('/')}/{name}", fmt, run_id=run_id) for name, df in tables.items()}
+
+    def write(item):
+        name, df = item
+        return name, write_run(df, f"{path.rstrip('/')}/{name}", fmt, run_id=run_id)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(write, tables.items()))
