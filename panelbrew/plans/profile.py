@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,9 +175,15 @@ def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     tables["ventas_analcoholicas_mensual"] = enriched_monthly(spark, base_dir, NON_ALCOHOLIC)
     tables["dataset_cervezas"] = feature_table(spark, base_dir, BEER)
     root = output_dir(spark, "profile_reports")
-    return union_all([profile_table(spark, df, name, f"{root}/{name}", materialize=True,
-                                    rank_correlations=False, interactions=False)
-                      for name, df in tables.items()])
+
+    def one(item):
+        name, df = item
+        return profile_table(spark, df, name, f"{root}/{name}", materialize=True,
+                             rank_correlations=False, interactions=False)
+
+    # each profile is many small jobs: profiling a few tables at once keeps the cores busy
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return union_all(list(pool.map(one, tables.items())))
 
 
 DATASET_KEYS = {
