@@ -64,7 +64,7 @@ def purchase_flag(col: str = "volumen") -> Column:
 
 def add_recency_remaining(df: DataFrame, flag: str = "compra", out: str = "R", cap: int = 12,
                           w: Window | None = None) -> DataFrame:
-    """Recency score as the original analysis computes it (it reads future rows).
+    """Recency score R as the feature table defines it (it reads future rows).
 
     On a purchase row: the number of purchase rows from this row to the end of the
     customer's series. Other rows carry the latest such value from at most ``cap`` rows

@@ -4,9 +4,8 @@ Exact quantiles use linear interpolation between order statistics (position p(n
 0-based, in sorted order), as pandas, NumPy and DuckDB's ``quantile_cont`` do. They are
 computed from value counts: the rows are first reduced to one row per group and distinct
 value (a partial aggregate, so repeated values cost nothing), then a running count over
-the sorted distinct values locates each requested position. The sort spills to disk, so
-memory does not bound the number of distinct values, unlike the in-memory ``percentile``
-aggregate. ``approx_quantiles`` uses Spark's Greenwald-Khanna sketch for fixed memory.
+the sorted distinct values locates each requested position (see :func:`running_counts`).
+``approx_quantiles`` uses Spark's Greenwald-Khanna sketch for fixed memory.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelbrew.operators.common import join_null_safe
+
 
 def value_counts(long_df: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
     """Occurrences of each non-null value per group: ``groups + [value, '_c']``."""
@@ -21,14 +22,52 @@ def value_counts(long_df: DataFrame, groups: list[str], value: str = "value") ->
                    .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
 
 
+# Largest number of distinct values per group sorted by a single task.
+SINGLE_SORT_MAX = 2_000_000
+# Range buckets per group when a group has more distinct values than that.
+RANGE_BUCKETS = 1024
+
+
+def running_counts(counts: DataFrame, groups: list[str], value: str = "value", weight: str = "_c",
+                   single_sort_max: int | None = None, buckets: int | None = None) -> DataFrame:
+    """Add ``_hi`` (total weight of values <= this one) and ``_n`` (group total) to value counts.
+
+    ``counts`` has one row per group and distinct value. When every group has at most
+    ``single_sort_max`` distinct values, one window per group sorts them. Beyond that, no
+    single task may hold a whole group: values are cut into ``buckets`` ranges at sketch
+    quantiles of the group's distinct values (equal values always share a range), the
+    ranges' totals are prefix-summed (groups x buckets rows, broadcast), and each range
+    sorts only its own values.
+    """
+    single_sort_max = SINGLE_SORT_MAX if single_sort_max is None else single_sort_max
+    buckets = RANGE_BUCKETS if buckets is None else buckets
+    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_sort_max:
+        w = Window.partitionBy(*groups).orderBy(value)
+        return counts.select(
+            "*", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hi"),
+            F.sum(weight).over(Window.partitionBy(*groups)).alias("_n"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_bounds"))
+    # groups x buckets boundaries: bounded by the number of groups
+    tagged = join_null_safe(counts, F.broadcast(bounds), groups)
+    tagged = tagged.withColumn("_bk", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
+    totals = tagged.groupBy(*groups, "_bk").agg(F.sum(weight).alias("_bt"))
+    wg = Window.partitionBy(*groups).orderBy("_bk")
+    offsets = totals.select(
+        *groups, "_bk",
+        F.coalesce(F.sum("_bt").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bt").over(Window.partitionBy(*groups)).alias("_n"))
+    placed = join_null_safe(tagged, F.broadcast(offsets), groups + ["_bk"])
+    wb = Window.partitionBy(*groups, "_bk").orderBy(value)
+    inside = F.sum(weight).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.select(*counts.columns, (F.col("_off") + inside).alias("_hi"), "_n")
+
+
 def quantiles_from_counts(counts: DataFrame, groups: list[str], probs: dict[str, float],
                           value: str = "value") -> DataFrame:
     """Exact interpolated quantiles from ``value_counts`` output: one row per group."""
-    w = Window.partitionBy(*groups).orderBy(value)
-    cum = counts.select(
-        *groups, value, "_c",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hi"),
-        F.sum("_c").over(Window.partitionBy(*groups)).alias("_n"))
+    cum = running_counts(counts, groups, value)
     entries = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1)

@@ -114,3 +114,22 @@ def test_outlier_rows_are_bounded_and_ordered_by_key(spark):
     assert [(r.rank, r.row_key, r.value) for r in out] == [(1, "4", 100.0)]
     both = st.outlier_rows(df, ["id"], ["x"]).orderBy("rank").collect()
     assert [r.row_key for r in both] == ["4", "7"]
+
+
+def test_bucketed_running_counts_match_a_single_sort(spark, monkeypatch):
+    from panelbrew.operators import quantiles as qmod
+    rng = random.Random(13)
+    data = [(g, float(rng.randint(0, 40)), rng.randint(1, 5)) for g in ("a", "b", None) for _ in range(120)]
+    counts = spark.createDataFrame(data, "g string, value double, _c long") \
+                  .groupBy("g", "value").agg(F.sum("_c").alias("_c"))
+    single = {(r.g, r.value): (r._hi, r._n) for r in qmod.running_counts(counts, ["g"]).collect()}
+    bucketed = qmod.running_counts(counts, ["g"], single_sort_max=0, buckets=8).collect()
+    assert {(r.g, r.value): (r._hi, r._n) for r in bucketed} == single
+    monkeypatch.setattr(qmod, "SINGLE_SORT_MAX", 0)
+    monkeypatch.setattr(qmod, "RANGE_BUCKETS", 6)
+    df = spark.createDataFrame([(g, v) for g, v, _ in data], "g string, value double")
+    got = {r.g: r for r in exact_quantiles(df, ["g"], {"p10": 0.1, "p50": 0.5, "p95": 0.95}).collect()}
+    for g in ("a", "b", None):
+        values = np.array([v for k, v, _ in data if k == g])
+        assert got[g].p10 == pytest.approx(float(np.quantile(values, 0.1)))
+        assert got[g].p95 == pytest.approx(float(np.quantile(values, 0.95)))
