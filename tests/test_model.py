@@ -16,6 +16,8 @@ def test_growth_model_scores_every_customer_once(spark, sf001):
     assert len(ids) == len(set(ids)) > 0
     assert all(1 <= r.potential_decile <= 10 for r in rows)
     assert math.isfinite(rows[0].holdout_rmse) and rows[0].n_train > 0
+    # on held-out later months the model must beat forecasting no change
+    assert rows[0].holdout_rmse < rows[0].holdout_rmse_no_change
 
 
 def test_run_sql_sees_the_staging_tables(spark, sf001):
