@@ -10,7 +10,7 @@ is no watermark on the sales month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelbrew.functions.columns import EXACT_SUM_TYPE
@@ -54,13 +54,18 @@ def _use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER, ROCKSDB)
 
 
-def _written_rows(spark: SparkSession, root: str, batch_id: int, dates: list) -> DataFrame | None:
-    """Clean rows written by earlier batches for the given load dates (partition pruned)."""
+def load_month() -> Column:
+    """First day of the UTC month of the load time, the clean table's partition value."""
+    return F.trunc(F.to_date(F.to_utc_timestamp("fecha_carga", F.current_timezone())), "month")
+
+
+def _written_rows(spark: SparkSession, root: str, batch_id: int, months: list) -> DataFrame | None:
+    """Clean rows written by earlier batches for the given load months (partition pruned)."""
     earlier = committed_batches(spark, root, below=batch_id)
     if not earlier:
         return None
     stored = read_batches(spark, root, earlier)
-    return stored.where(F.col("load_date").isin(dates)).drop("batch_id", "load_date")
+    return stored.where(F.col("load_month").isin(months)).drop("batch_id", "load_month")
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean: str, quarantine: str) -> None:
@@ -68,19 +73,20 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean: st
 
     A valid row already written by an earlier batch (all seven columns equal) is skipped.
     Exact repeats share their load time, so only the clean partitions of the batch's load
-    dates are read to find them.
+    months are read to find them.
     """
     tagged = ig.with_reason(batch)
     tagged.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(_attempt_folder(quarantine, batch_id))
     cols = batch.columns
     valid = tagged.where(F.col("reason").isNull()).select(*cols).dropDuplicates(cols)
-    dates = [r[0] for r in valid.select(F.to_date("fecha_carga").alias("d")).distinct().collect()]
-    seen = _written_rows(spark, clean, batch_id, dates)
+    months = [r[0] for r in valid.select(load_month().alias("m")).distinct().collect()]
+    seen = _written_rows(spark, clean, batch_id, months)
     if seen is not None:
         cond = [valid[c].eqNullSafe(seen[c]) for c in cols]
         valid = valid.join(seen, on=cond, how="left_anti")
-    (valid.withColumn("load_date", F.to_date("fecha_carga"))
-          .write.mode("errorifexists").partitionBy("load_date").parquet(_attempt_folder(clean, batch_id)))
+    # one file per load month and batch: a batch covers few months when rows arrive in order
+    (valid.withColumn("load_month", load_month()).repartition("load_month")
+          .write.mode("errorifexists").partitionBy("load_month").parquet(_attempt_folder(clean, batch_id)))
 
 
 def start_validated_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
@@ -97,7 +103,7 @@ def start_validated_ingest(spark: SparkSession, stream: DataFrame, out_dir: str,
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean rows written so far (seven sales columns)."""
     root = f"{out_dir}/clean"
-    return read_batches(spark, root, committed_batches(spark, root)).drop("batch_id", "load_date")
+    return read_batches(spark, root, committed_batches(spark, root)).drop("batch_id", "load_month")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
