@@ -18,7 +18,9 @@ def audit_columns(df: DataFrame, k: float = 1.5) -> DataFrame:
     pos = F.create_map(*[x for c, i in order.items() for x in (F.lit(c), F.lit(i))])
     m = st.moments(df, cols)
     n = F.col("count").cast("double")
-    shape = m.select("col", "count", *[finite_or_null(F.col(c)).alias(c) for c in ("mean", "std", "min", "max")],
+    # an all-null column has no statistics at all, its count included
+    shape = m.select("col", F.when(F.col("count") > 0, F.col("count")).alias("count"),
+                     *[finite_or_null(F.col(c)).alias(c) for c in ("mean", "std", "min", "max")],
                      st.corrected_skew(n, F.col("_g1"), F.col("_sd_pop")).alias("skew"),
                      st.corrected_kurtosis(n, F.col("_g2"), F.col("_sd_pop")).alias("kurtosis"))
     fences = st.iqr_outliers(df, cols, k, extra={"median": 0.5}).select(
