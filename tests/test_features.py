@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
-
 from panelbrew.operators import features as ft
 
 SALES = "id_categoria int, id_cliente bigint, id_periodo int, liq_um double"

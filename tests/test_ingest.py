@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
-from panelbrew.operators import features as ft
 from panelbrew.operators import ingest as ig
 from panelbrew.operators.incremental import REFRESH_COLUMNS, refresh, refresh_columns, exact_panel
 from panelbrew.sources.schemas import VENTA_HISTORICA

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from panelbrew.plans.model import growth_potential_model, run_sql
 
 
