@@ -10,6 +10,7 @@ the sorted distinct values locates each requested position (see :func:`running_c
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,9 @@ def running_counts(counts: DataFrame, groups: list[str], value: str = "value", w
     """
     single_sort_max = SINGLE_SORT_MAX if single_sort_max is None else single_sort_max
     buckets = RANGE_BUCKETS if buckets is None else buckets
+    # the size check and the sort below read the same counts: keep them instead of
+    # scanning twice (blocks lost with an executor are recomputed from the lineage)
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
     if largest <= single_sort_max:
         w = Window.partitionBy(*groups).orderBy(value)
