@@ -113,9 +113,11 @@ def remove_repeats(docs: DataFrame, repeat_words: int = REPEAT_WORDS) -> DataFra
     """
     out = [f for f in docs.schema.fields if f.name not in ("n_words", "n_removed", "kept_sha256")]
     block = (repeat_words + 1) // 2
-    count, bits = slabs.layout(docs)
+    layout = slabs.layout(docs)
+    bits = layout.part_bits
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
-    boundaries = sampled_boundaries(docs, key, F.coalesce(F.octet_length("text"), F.lit(0)) + 1, count)
+    boundaries = sampled_boundaries(docs, key, F.coalesce(F.octet_length("text"), F.lit(0)) + 1,
+                                    layout.slabs)
     grouped = docs.select(range_of(key, boundaries).alias("slab"), F.struct(*(f"`{f.name}`" for f in out)).alias("row"))
 
     def comparable(rows: pa.Table) -> tuple[pa.Table, Words, np.ndarray, np.ndarray]:
@@ -128,13 +130,13 @@ def remove_repeats(docs: DataFrame, repeat_words: int = REPEAT_WORDS) -> DataFra
         _, found, known, _ = comparable(rows)
         hashes, full, anchor = _blocks(found, block)
         full &= known
-        return _send(rows["slab"][0].as_py(), *_distinct(hashes[full], anchor[full]), bits)
+        return _send(rows["slab"][0].as_py(), *_distinct(layout.coarse(hashes[full]), anchor[full]), bits)
 
     def extend(rows: pa.Table, hits: pa.Table) -> pa.Table:
         _, found, known, owner = comparable(rows)
         hashes, full, _ = _blocks(found, block)
         full &= known
-        hit = full & slabs.member(hashes, _answers(hits))[0]
+        hit = full & slabs.member(layout.coarse(hashes), _answers(hits))[0]
         hit[full] |= _in_several(hashes[full], owner[full])[0]
         # windows that hold a hit: its start is among the first places of the window
         until = np.r_[0, np.cumsum(hit)]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelbrew.llm.ranges import range_count, sampled_boundaries
-from panelbrew.session import shared_dir
+from panelbrew.llm.storage import stored
+
 
 # A range is subdivided when it holds this many times its share.
 OVERFULL = 2
@@ -35,15 +36,15 @@ def shard(rows: DataFrame, key: Column, size: Column, shards: int = 8) -> DataFr
     less than two rows' sizes, also when one key holds a third of all rows. Rows of one key
     stay together unless a border or an overfull range parts them. ``size`` counts 1 at
     least. Input columns named ``shard`` or ``slot`` are replaced; an empty table stays
-    empty. ``rows`` is written once to the checkpoint folder: select what you need first.
+    empty. ``rows`` is written once to the shared folder: select what you need first.
     """
     spark = rows.sparkSession
-    shared_dir(spark)
     given = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
     key = F.coalesce(key.cast("long"), F.lit(-(1 << 63)))
     keyed = rows.select(F.struct(*given).alias("row"), key.alias("key"),
                         F.greatest(F.coalesce(size.cast("long"), F.lit(1)), F.lit(1)).alias("size"),
-                        F.xxhash64(F.monotonically_increasing_id()).alias("tie")).checkpoint()
+                        F.xxhash64(F.monotonically_increasing_id()).alias("tie"))
+    keyed = stored(keyed, "shard_keys")
 
     boundaries = sampled_boundaries(keyed, F.col("key"), F.col("size"), range_count(spark, 4 * shards))
 

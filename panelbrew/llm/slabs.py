@@ -9,24 +9,48 @@ takes 2 to 6 bytes each instead of a row.
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Text bytes of a slab, and words whose hashes meet in one task.
+# Text bytes of a slab, words whose hashes meet in one task, and hashes a message holds at least.
 SLAB_BYTES = 8 << 20
 PART_WORDS = 4 << 20
+MESSAGE_WORDS = 1 << 10
 BYTES_PER_WORD = 6
 
 
-def layout(docs: DataFrame) -> tuple[int, int]:
-    """Numbers of slabs and of hash bits that name a part, in proportion to the text."""
+@dataclass(frozen=True)
+class Layout:
+    """Number of slabs, hash bits that name a part, and those that a coarse hash keeps."""
+
+    slabs: int
+    part_bits: int
+    coarse_bits: int
+
+    def coarse(self, hashes: np.ndarray) -> np.ndarray:
+        """Hashes without their low bits, which take half the space; one in 16,000 then meets a stranger."""
+        low = np.uint64(64 - self.coarse_bits)
+        return (hashes >> low) << low
+
+
+def layout(docs: DataFrame) -> Layout:
+    """Slabs and parts for the text of ``docs``.
+
+    Every slab writes to every part, so their messages number slabs times parts. Both grow
+    with the square root of the text once messages would get small.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total_words = total // BYTES_PER_WORD + 1
     busy = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slabs = max(busy, -(-total // SLAB_BYTES))
-    parts = max(busy, -(-total // (BYTES_PER_WORD * PART_WORDS)))
-    return slabs, max(1, int(np.ceil(np.log2(parts))))
+    growth = max(1.0, math.sqrt(MESSAGE_WORDS * total_words / (SLAB_BYTES / BYTES_PER_WORD * PART_WORDS)))
+    slabs = max(busy, math.ceil(total / (SLAB_BYTES * growth)))
+    parts = max(min(busy, total_words // slabs // MESSAGE_WORDS), total_words / (PART_WORDS * growth), 2)
+    return Layout(slabs, math.ceil(math.log2(parts)), min(64, total_words.bit_length() + 14))
 
 
 def pack(ascending: np.ndarray) -> bytes:
