@@ -193,10 +193,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     more = _similar(others.select(F.col("stray.node").alias("a"), F.col("x.node").alias("b")), nodes, percent)
     roots = components(links.union(more))
 
-    labelled = root_of(sets.select("doc_id", "text_hash", "n_shingles", "node"), "node", "root")
-    smallest = labelled.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (labelled.join(smallest, "root", "left")
-            .select("doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    # rows without a node are in no group; as null keys they would all meet in one task
+    columns = ("doc_id", "text_hash", "n_shingles")
+    labelled = root_of(sets.where("node IS NOT NULL").select(*columns, "node"), "node", "root")
+    smallest = labelled.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (labelled.join(smallest, "root").select(*columns, "component_id")
+            .union(sets.where("node IS NULL").select(*columns, F.col("doc_id").alias("component_id"))))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
