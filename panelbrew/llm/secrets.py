@@ -42,7 +42,8 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 WEIGHTS = 1 << 16
 PARTING = WHITE_SPACE + b"\"'`,;:=()<>{}[]|"
 
-_CLASSES = np.zeros((4, 256), np.int64)
+# Digits, upper case, lower case, and bytes of characters beyond ASCII.
+_CLASSES = np.zeros((4, 256), bool)
 for _row, _bytes in enumerate((range(48, 58), range(65, 91), range(97, 123), range(128, 256))):
     _CLASSES[_row, list(_bytes)] = 1
 
@@ -64,10 +65,13 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     count, row = len(found.hashes), found.row_of_word()
     if not count:
         return np.zeros((0, 9), np.int64), found.starts, found.ends, found.rows
-    sums = np.zeros((4, len(found.data) + 1), np.int32)
-    np.cumsum(_CLASSES[:, found.data], axis=1, out=sums[:, 1:])
     length = found.ends - found.starts
-    digits, upper, lower, wide = (s[found.ends] - s[found.starts] for s in sums)
+
+    def count_of(members: np.ndarray) -> np.ndarray:
+        until = np.cumsum(members[found.data], dtype=np.int32)
+        return until[found.ends - 1] - until[found.starts] + members[found.data[found.starts]]
+
+    digits, upper, lower, wide = map(count_of, _CLASSES)
     size = np.minimum(length, 63) // 4
     shares = [np.ceil(4 * x / length).astype(np.int64) for x in (digits, upper, lower, wide)]
     shape = shares[0] + 5 * (shares[1] + 5 * (shares[2] + 5 * shares[3]))
@@ -185,32 +189,36 @@ def _tagged(texts: pa.Array, patterns: list[list[tuple[int, int, int]]], starts:
     return tags
 
 
-def train(docs: DataFrame, documents: int = TRAIN_DOCUMENTS) -> Field:
-    """Fit a field to at most ``documents`` texts with secrets and as many others."""
-    short = docs.where(F.char_length("text") <= TRAIN_CHARS).select("text")
-    hit = F.col("text").rlike(f"(?i){ASSIGN.pattern}|(?-i){ACCESS.pattern}|{HEX.pattern}")
-    sample = [r.text for part in (short.where(hit), short.where(~hit)) for r in part.limit(documents).collect()]
-    field = Field()
-    patterns = [pattern_spans(t) for t in sample]
-    if not any(patterns):
-        return field
-    texts = pa.array(sample, pa.string())
+def _sequences(texts: pa.Array, patterns: list[list[tuple[int, int, int]]], seed: int) -> tuple[np.ndarray, ...]:
+    """Features, tags and presence of the tokens around secrets, odd tokens and random ones."""
     features, starts, ends, rows = _features(texts)
     tags = _tagged(texts, patterns, starts, ends, rows)
-    centres = np.flatnonzero(tags == BEGIN)
-    filled = np.flatnonzero(np.diff(rows))
-    spread = np.random.default_rng(1).random((len(filled), 1))
-    others = (rows[filled][:, None] + spread * np.diff(rows)[filled][:, None]).astype(np.int64).ravel()
-    # tokens that look unusual but are no secrets teach more than common words
-    odd = np.flatnonzero((tags == OUTSIDE) & (ends - starts >= 14))[:documents]
-    at = np.concatenate([centres, others, odd])[:, None] + np.arange(-CONTEXT, CONTEXT + 1)
+    counts = np.diff(rows)[np.diff(rows) > 0]
+    others = rows[:-1][np.diff(rows) > 0] + (np.random.default_rng(seed).random(len(counts)) * counts).astype(np.int64)
+    # long tokens that are no secrets teach more than common words
+    odd = np.flatnonzero((tags == OUTSIDE) & (ends - starts >= 14))[:len(texts)]
+    at = np.concatenate([np.flatnonzero(tags == BEGIN), others, odd])[:, None] + np.arange(-CONTEXT, CONTEXT + 1)
     row = np.searchsorted(rows, at[:, CONTEXT], side="right")[:, None]
     present = (at >= rows[row - 1]) & (at < rows[row])
-    # sequences start with a present token
-    order = np.argsort(~present, axis=1, kind="stable")
+    order = np.argsort(~present, axis=1, kind="stable")  # sequences start with a present token
     at, present = np.take_along_axis(at, order, 1), np.take_along_axis(present, order, 1)
     at = np.where(present, at, 0)
-    field.fit(features[at], tags[at], present)
+    return features[at], tags[at], present
+
+
+def train(docs: DataFrame, documents: int = TRAIN_DOCUMENTS) -> Field:
+    """Fit a field to at most ``documents`` texts with secrets and as many others."""
+    short = docs.where(F.char_length("text").between(1, TRAIN_CHARS)).select("text")
+    hit = F.col("text").rlike(f"(?i){ASSIGN.pattern}|(?-i){ACCESS.pattern}|{HEX.pattern}")
+    field, parts, secret = Field(), [], False
+    for chosen in (short.where(hit), short.where(~hit)):
+        sample = [r.text for r in chosen.limit(documents).toLocalIterator()]
+        for low in range(0, len(sample), 100):
+            patterns = [pattern_spans(t) for t in sample[low:low + 100]]
+            secret |= any(patterns)
+            parts.append(_sequences(pa.array(sample[low:low + 100], pa.string()), patterns, low))
+    if secret:
+        field.fit(*map(np.concatenate, zip(*parts)))
     return field
 
 
