@@ -30,8 +30,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    others = (similarity.near_duplicates(docs).where("doc_id != component_id")
-              .select(F.col("doc_id").alias("other"), "text_hash").distinct())
+    others = stored(similarity.near_duplicates(docs).where("doc_id != component_id")
+                    .select(F.col("doc_id").alias("other"), "text_hash").distinct(), "near_copies")
     return docs.join(others, (docs["doc_id"] == others["other"]) & (F.xxhash64(docs["text"]) == others["text_hash"]),
                      "left_anti")
 

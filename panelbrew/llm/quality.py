@@ -93,8 +93,9 @@ def judge_hosts(judged: DataFrame, host: str = "source") -> DataFrame:
 
     ``judged`` comes from :func:`rule_counts`, stored, as it is read twice.
     """
-    rejected = (host_rates(judged, host).where(F.col("rate") > MAX_HOST_RATE)
-                .select(F.col("host").alias("rejected_host")))
+    # stored, so that Spark knows their size and sends a short list to the documents
+    rejected = stored(host_rates(judged, host).where(F.col("rate") > MAX_HOST_RATE)
+                      .select(F.col("host").alias("rejected_host")), "rejected_hosts")
     given = [judged[c] for c in judged.columns if c != "kept"]
     return (judged.join(rejected, judged[host] == rejected["rejected_host"], "left")
             .select(*given, (~judged["base_failed"] & F.col("rejected_host").isNull()).alias("kept")))
