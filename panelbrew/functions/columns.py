@@ -129,13 +129,13 @@ MEASURE_EXCLUDE = ("id", "codigo", "sku", "liq_um")
 
 
 def measure_columns(schema: StructType, exclude: tuple[str, ...] = MEASURE_EXCLUDE,
-                    max_vars: int = 50, whole_parts: bool = False) -> list[tuple[str, int]]:
+                    max_vars: int | None = None, whole_parts: bool = False) -> list[tuple[str, int]]:
     """Numeric columns treated as measures: ``[(name, 1-based position), ...]``.
 
     By default a column is left out when its lower-cased name contains any fragment of
     ``exclude`` as a substring (so ``densidad_hab`` is out, because it contains "id").
     ``whole_parts=True`` matches whole underscore-separated name parts instead.
-    At most ``max_vars`` columns are kept, in column order.
+    ``max_vars`` keeps only the first columns, for charts with limited room.
     """
     chosen = []
     for position, field in enumerate(schema.fields, start=1):

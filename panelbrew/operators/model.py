@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from panelbrew.functions.columns import finite_or_null
 
 TARGET = "volumen_sem_dif6_fut"
+# Panel rows between a month and the one its target looks ahead to.
+HORIZON = 6
 
 # Time-series inputs known at the scored month (no future rows are read).
 SERIES_FEATURES = [
@@ -30,14 +32,21 @@ def model_frame(features: DataFrame, cols: list[str]) -> DataFrame:
     """One row per customer-month with finite-or-null double inputs.
 
     Repeated dimension rows of the enriched table are collapsed by averaging their
-    measures, so a customer-month weighs once.
+    measures, so a customer-month weighs once. ``target_month`` is the month whose volume
+    completes the target.
     """
+    after = Window.partitionBy("id_cliente").orderBy("id_periodo")
     aggs = [F.avg(finite_or_null(F.col(c).cast("double"))).alias(c) for c in cols]
-    return features.groupBy("id_cliente", "id_periodo").agg(*aggs, F.max(TARGET).alias(TARGET))
+    return features.groupBy("id_cliente", "id_periodo").agg(*aggs, F.max(TARGET).alias(TARGET)) \
+        .withColumn("target_month", F.lead("id_periodo", HORIZON).over(after))
 
 
 def fit_growth_model(frame: DataFrame, cols: list[str], holdout_from: int, reg: float = 0.1):
-    """Fit on months before ``holdout_from``; returns (model, metrics row as dict)."""
+    """Fit on rows whose target is known before ``holdout_from``; returns (model, metrics as dict).
+
+    The rows between those and the hold-out are left out: their targets hold volumes of
+    held-out months.
+    """
     imputed = [f"{c}_i" for c in cols]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=cols, outputCols=imputed, strategy="median"),
@@ -47,7 +56,7 @@ def fit_growth_model(frame: DataFrame, cols: list[str], holdout_from: int, reg:
                          regParam=reg, elasticNetParam=0.5, maxIter=50),
     ])
     labelled = frame.where(F.col(TARGET).isNotNull())
-    train = labelled.where(F.col("id_periodo") < holdout_from)
+    train = labelled.where(F.col("target_month") < holdout_from)
     test = labelled.where(F.col("id_periodo") >= holdout_from)
     model = pipeline.fit(train)
     scored = model.transform(test)

@@ -10,7 +10,7 @@ from panelbrew.operators.enrich import enrich
 from panelbrew.operators.quality import duplicate_keys, null_fractions
 from panelbrew.session import output_dir
 from panelbrew.sources.schemas import BEER, NON_ALCOHOLIC
-from panelbrew.sources.sinks import write_and_read
+from panelbrew.sources.sinks import write_and_read, write_report
 from panelbrew.sources.tables import load_staging, read_staging_table, sales_extract
 
 KEY = ["id_cliente", "id_periodo"]
@@ -132,8 +132,16 @@ def build_feature_table(spark: SparkSession, base_dir: str, category: int, name:
 
 
 def beer_customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The beer feature table, written to ``<output>/beer_customer_features``."""
-    return build_feature_table(spark, base_dir, BEER, "beer_customer_features")
+    """The beer feature table, written to ``<output>/beer_customer_features``.
+
+    Two reports on the stored table are written beside it: repeated customer-months, and the
+    ten columns with the highest null fractions.
+    """
+    table = build_feature_table(spark, base_dir, BEER, "beer_customer_features")
+    top = null_fractions(table).orderBy(F.desc("null_frac"), "col").limit(10)
+    write_report({"duplicate_keys": duplicate_keys(table, KEY), "top_missing": top},
+                 output_dir(spark, "beer_customer_features_reports"))
+    return table
 
 
 def nonalcoholic_customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,7 +155,7 @@ def feature_table_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     One row per column of the table, ranked by null fraction (ties by name); ``top10``
     marks the ten most incomplete columns.
     """
-    table = feature_table(spark, base_dir, BEER)
+    table = build_feature_table(spark, base_dir, BEER, "checked_features")
     dup = duplicate_keys(table, KEY).first()
     fracs = null_fractions(table)
     ranked = fracs.withColumn(

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelbrew.functions.periods import month_index, timestamp_month_index, valid_period
 from panelbrew.operators.model import MACRO_FEATURES, SERIES_FEATURES, fit_growth_model, model_frame, score_customers
 from panelbrew.plans.features import feature_table
+from panelbrew.session import output_dir
 from panelbrew.sources.schemas import BEER
+from panelbrew.sources.sinks import write_and_read
 from panelbrew.sources.tables import load_staging, run_query
 
 # Default analyst statement: monthly volume and lines per category and mix.
@@ -29,10 +32,15 @@ def growth_potential_model(spark: SparkSession, base_dir: str, holdout_months: i
     The last ``holdout_months`` labelled months are held out; the hold-out RMSE and the
     no-change baseline are attached to every scored row. ``potential_decile`` 1 marks the
     tenth of customers with the highest predicted growth; the decile edges come from a
-    quantile sketch, so no global sort of all customers is needed.
+    quantile sketch, so no global sort of all customers is needed. Codes that are no month,
+    or lie after the last load, are neither learned from nor scored.
     """
     cols = SERIES_FEATURES + MACRO_FEATURES
-    frame = model_frame(feature_table(spark, base_dir, BEER), cols).cache()
+    sales = load_staging(spark, base_dir).venta_historica
+    loaded = sales.agg(timestamp_month_index(F.max("fecha_carga"))).first()[0]
+    month = F.col("id_periodo")
+    features = feature_table(spark, base_dir, BEER).where(valid_period(month) & (month_index(month) <= loaded))
+    frame = write_and_read(spark, model_frame(features, cols), output_dir(spark, "growth_model_frame"))
     last = frame.where(F.col("volumen_sem_dif6_fut").isNotNull()).agg(F.max("id_periodo")).first()[0]
     if last is None:
         raise ValueError("no customer-month has a known growth target to learn from")

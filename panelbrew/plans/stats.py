@@ -90,7 +90,7 @@ def approx_volume_quartiles_by_mix(spark: SparkSession, base_dir: str) -> DataFr
 def plot_measure_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of each staging table treated as measures for distribution charts."""
     rows = [(name, col, pos) for name, df in staging(spark, base_dir).items()
-            for col, pos in measure_columns(df.schema)]
+            for col, pos in measure_columns(df.schema, max_vars=50)]
     return spark.createDataFrame(rows, "table_name string, col string, position int")
 
 

@@ -8,12 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbrew.session import output_dir
+from panelbrew.sources.storage import is_folder
+from panelbrew.sources.tables import table_path
 from panelbrew.streaming import jobs
 from panelbrew.streaming.feed import read_sales_stream
 
+# Part files read in one micro-batch, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_sales_stream(spark, base_dir, file_glob="venta_historica.parquet")
+    """The sales table as a stream, stored as one file or as a folder of part files."""
+    table = table_path(base_dir, "venta_historica")
+    source, names = (table, "*.parquet") if is_folder(spark, table) else (base_dir, "venta_historica.parquet")
+    return read_sales_stream(spark, source, names, FILES_PER_BATCH, recursive=False)
 
 
 def _locations(spark: SparkSession, name: str, base_dir: str) -> tuple[str, str]:

@@ -8,8 +8,8 @@ from panelbrew.sources.schemas import VENTA_HISTORICA
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files under ``source_dir`` (searched recursively) as they land.
+                      max_files_per_trigger: int | None = None, recursive: bool = True) -> DataFrame:
+    """Stream the Parquet files under ``source_dir`` as they land, by default with its sub-folders.
 
     Files are taken oldest first, so a landing folder written in load order is read in
     ``fecha_carga`` order. ``file_glob`` selects file names, e.g. ``venta_historica.parquet``
@@ -17,7 +17,7 @@ def read_sales_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.
     """
     reader = (spark.readStream.schema(VENTA_HISTORICA)
               .option("pathGlobFilter", file_glob)
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", str(recursive).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

@@ -12,12 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelbrew.functions.columns import EXACT_SUM_TYPE
 from panelbrew.operators import ingest as ig
+from panelbrew.sources.schemas import VENTA_HISTORICA
 from panelbrew.sources.sinks import new_run_id
 from panelbrew.sources.storage import child_folders, committed
 
+# Columns of the clean table as stored, with those that its folders name.
+CLEAN = (StructType(VENTA_HISTORICA.fields[:]).add("batch_id", "long").add("attempt", "string").add("load_month", "date"))
+# Tasks that write one load month of a micro-batch.
+TASKS_PER_MONTH = 8
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -40,11 +47,15 @@ def committed_batches(spark: SparkSession, root: str, below: int | None = None)
     return chosen
 
 
-def read_batches(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
-    """The rows of the chosen attempt folders, with the batch id as a column."""
+def read_batches(spark: SparkSession, root: str, folders: list[str], schema: StructType | None = None) -> DataFrame:
+    """The rows of the chosen attempt folders, with the batch id as a column.
+
+    With a ``schema`` for all columns, partition columns included, folders may hold no rows.
+    """
     if not folders:
         raise FileNotFoundError(f"no committed batch under {root}")
-    df = spark.read.option("basePath", root).parquet(*folders)
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.option("basePath", root).parquet(*folders)
     return df.withColumn("batch_id", F.col("batch_id").cast("long")).drop("attempt")
 
 
@@ -64,7 +75,7 @@ def _written_rows(spark: SparkSession, root: str, batch_id: int, months: list) -
     earlier = committed_batches(spark, root, below=batch_id)
     if not earlier:
         return None
-    stored = read_batches(spark, root, earlier)
+    stored = read_batches(spark, root, earlier, CLEAN)
     return stored.where(F.col("load_month").isin(months)).drop("batch_id", "load_month")
 
 
@@ -84,8 +95,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean: st
     if seen is not None:
         cond = [valid[c].eqNullSafe(seen[c]) for c in cols]
         valid = valid.join(seen, on=cond, how="left_anti")
-    # one file per load month and batch: a batch covers few months when rows arrive in order
-    (valid.withColumn("load_month", load_month()).repartition("load_month")
+    # few files per load month and batch, yet a month that holds most rows is spread over tasks
+    spread = F.pmod(F.xxhash64(*cols), F.lit(TASKS_PER_MONTH))
+    (valid.withColumn("load_month", load_month()).repartition("load_month", spread)
           .write.mode("errorifexists").partitionBy("load_month").parquet(_attempt_folder(clean, batch_id)))
 
 
@@ -103,7 +115,7 @@ def start_validated_ingest(spark: SparkSession, stream: DataFrame, out_dir: str,
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean rows written so far (seven sales columns)."""
     root = f"{out_dir}/clean"
-    return read_batches(spark, root, committed_batches(spark, root)).drop("batch_id", "load_month")
+    return read_batches(spark, root, committed_batches(spark, root), CLEAN).drop("batch_id", "load_month")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:

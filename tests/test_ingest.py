@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from panelbrew.plans import streams
+from panelbrew.sources.schemas import VENTA_HISTORICA
 from panelbrew.operators import ingest as ig
 from panelbrew.operators.incremental import REFRESH_COLUMNS, refresh, refresh_columns, exact_panel
-from panelbrew.sources.schemas import VENTA_HISTORICA
 from panelbrew.streaming import jobs
 from panelbrew.streaming.feed import read_sales_stream
 
@@ -117,3 +118,18 @@ def test_table_writes_add_runs_and_read_the_newest(spark, tmp_path):
     write_table(spark.range(3), path)
     write_table(spark.range(5), path)
     assert read_latest(spark, path).count() == 5
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    sales = spark.read.parquet(f"{sf0001}/venta_historica.parquet")
+    sales.repartition(3).write.parquet(f"{tmp_path}/venta_historica.parquet")
+    found = streams.streaming_period_mix_summary(spark, str(tmp_path))
+    assert found.agg({"cantidad_ventas": "sum"}).first()[0] == sales.count()
+
+
+def test_ingest_goes_on_after_a_first_batch_without_valid_rows(spark, sf0001, tmp_path):
+    sales = spark.read.parquet(f"{sf0001}/venta_historica.parquet").select(VENTA_HISTORICA.names)
+    clean, quarantine = f"{tmp_path}/out/clean", f"{tmp_path}/out/quarantine"
+    jobs.ingest_batch(spark, sales.where("id_cliente IS NULL"), 0, clean, quarantine)
+    jobs.ingest_batch(spark, sales.where("id_cliente IS NOT NULL"), 1, clean, quarantine)
+    assert jobs.clean_table(spark, f"{tmp_path}/out").count() > 0

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from panelbrew.operators.model import TARGET, model_frame
 from panelbrew.plans.model import growth_potential_model, run_sql
 
 
@@ -21,3 +22,16 @@ def test_growth_model_scores_every_customer_once(spark, sf001):
 def test_run_sql_sees_the_staging_tables(spark, sf001):
     out = run_sql(spark, sf001, "SELECT COUNT(*) AS n FROM venta_historica v JOIN datos_macro m USING (id_periodo)")
     assert out.first().n > 0
+
+
+def test_only_real_months_are_scored(spark, sf001):
+    months = {r[0] for r in growth_potential_model(spark, sf001).select("id_periodo").distinct().collect()}
+    assert all(1 <= m % 100 <= 12 and m < 202700 for m in months)
+
+
+def test_training_targets_end_before_the_hold_out(spark):
+    rows = [(1, 202300 + m, 1.0, 2.0) for m in range(1, 13)]
+    frame = model_frame(spark.createDataFrame(rows, f"id_cliente long, id_periodo int, volumen double, {TARGET} double"),
+                        ["volumen"])
+    assert {r.id_periodo: r.target_month for r in frame.collect()} == {
+        202300 + m: 202306 + m if m <= 6 else None for m in range(1, 13)}
