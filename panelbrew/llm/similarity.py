@@ -37,10 +37,10 @@ MOST = 255
 _COUNTS = pa.schema([("slab", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 _SENT = "slab int, part int, hashes binary, counts binary"
 _SETS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
-                   ("node", pa.binary()), ("alone", pa.int64()), ("prefix", pa.list_(pa.int64())),
+                   ("node", pa.binary()), ("slab", pa.int32()), ("alone", pa.int64()), ("prefix", pa.list_(pa.int64())),
                    ("classes", pa.list_(pa.int32())), ("tokens", pa.binary())])
-_SET_COLUMNS = ("doc_id long, text_hash long, n_shingles long, node binary, alone long, prefix array<long>, "
-                "classes array<int>, tokens binary")
+_SET_COLUMNS = ("doc_id long, text_hash long, n_shingles long, node binary, slab int, alone long, "
+                "prefix array<long>, classes array<int>, tokens binary")
 
 
 def _sets(text: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,22 +97,22 @@ def shingle_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
         row, hashes, frequency = row[rare_first], hashes[rare_first], frequency[rare_first]
         bounds = np.searchsorted(row, np.arange(rows.num_rows + 1))
         alone = np.r_[0, np.cumsum(frequency == 1)]
-        sent, out = set(), []
+        slab, sent, out = rows["slab"][0].as_py(), set(), []
         for k, (doc_id, text_hash) in enumerate(zip(rows["doc_id"].to_pylist(), rows["text_hash"].to_pylist())):
             a, b = bounds[k], bounds[k + 1]
             n, own = int(b - a), int(alone[b] - alone[a])
             prefix = n - -(-percent * n // 100) + 1
             if n == 0 or own >= prefix:
-                out.append((doc_id, text_hash, n, None, None, None, None, None))
+                out.append((doc_id, text_hash, n, None, None, None, None, None, None))
                 continue
             node = xxhash.xxh3_128_digest(hashes[a:b].tobytes())
             if node in sent:
-                out.append((doc_id, text_hash, n, node, None, None, None, None))
+                out.append((doc_id, text_hash, n, node, None, None, None, None, None))
                 continue
             sent.add(node)
             classes = np.bincount((hashes[a:b] % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
-            out.append((doc_id, text_hash, n, node, own, hashes[a + own:a + prefix].view(np.int64), classes,
-                        hashes[a + own:b].tobytes()))
+            out.append((doc_id, text_hash, n, node, slab, own, hashes[a + own:a + prefix].view(np.int64),
+                        classes, hashes[a + own:b].tobytes()))
         return slabs.table(_SETS, out)
 
     by_slab = grouped.groupBy("slab")
@@ -132,17 +132,21 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (rest >= _least_overlap(n, m, percent))
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar, each compared once."""
+def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are similar, each compared once.
+
+    Whole sets are read from ``sets``, where a node may stand once in each slab; ``nodes``
+    names the slab to take it from.
+    """
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
+        return table.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
 
     apart = F.aggregate(F.zip_with("a_classes", "b_classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     n, m = F.col("a_n"), F.col("b_n")
-    near = (pairs.join(side("a", "n", "classes"), "a").join(side("b", "n", "classes"), "b")
-            .where(apart <= n + m - 2 * _least_overlap(n, m, percent)).select("a", "b", "a_n", "b_n"))
+    near = (pairs.join(side(nodes, "a", "n", "slab", "classes"), "a").join(side(nodes, "b", "n", "slab", "classes"), "b")
+            .where(apart <= n + m - 2 * _least_overlap(n, m, percent)).drop("a_classes", "b_classes"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +155,9 @@ def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             both = batch["a_n"].to_numpy() + batch["b_n"].to_numpy() - same
             yield batch.select(["a", "b"]).filter(pa.array(100 * same >= percent * both))
 
-    whole = near.join(side("a", "tokens"), "a").join(side("b", "tokens"), "b")
+    whole_sets = sets.where("slab IS NOT NULL")
+    whole = (near.join(side(whole_sets, "a", "slab", "tokens"), ["a", "a_slab"])
+             .join(side(whole_sets, "b", "slab", "tokens"), ["b", "b_slab"]))
     return whole.mapInArrow(verify, "a binary, b binary")
 
 
@@ -166,8 +172,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     has a null component. Other columns are not read.
     """
     sets = stored(shingle_sets(docs, width, percent), "shingle_sets")
-    nodes = stored(sets.where("tokens IS NOT NULL").withColumn("n", F.col("n_shingles"))
-                   .select("node", "n", "alone", "prefix", "classes", "tokens").dropDuplicates(["node"]), "set_nodes")
+    nodes = stored(sets.where("slab IS NOT NULL").withColumn("n", F.col("n_shingles"))
+                   .select("node", "n", "slab", "alone", "prefix", "classes").dropDuplicates(["node"]), "set_nodes")
     members = nodes.select(F.struct("node", "n").alias("of"), "alone", F.posexplode("prefix").alias("at", "shingle"))
     members = members.select("shingle", F.struct((F.col("alone") + F.col("at")).alias("place"), "of.n", "of.node").alias("x"))
     # the member with the fewest rarer shingles stands closest to what a group has in common
@@ -175,7 +181,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                .where("members > 1").select("shingle", "centre"))
     met = members.join(centres, "shingle")
     stars = met.where((F.col("x.node") != F.col("centre.node")) & _may_link("x", "centre", percent))
-    links = stored(_similar(stars.select(F.col("x.node").alias("a"), F.col("centre.node").alias("b")), nodes, percent),
+    links = stored(_similar(stars.select(F.col("x.node").alias("a"), F.col("centre.node").alias("b")), nodes, sets, percent),
                    "similar_pairs")
 
     roots = components(links)
@@ -190,7 +196,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     others = (strays.join(placed, "shingle")
               .where((F.col("root") != F.col("stray_root")) & (F.col("x.node") != F.col("centre.node"))
                      & _may_link("stray", "x", percent)))
-    more = _similar(others.select(F.col("stray.node").alias("a"), F.col("x.node").alias("b")), nodes, percent)
+    more = _similar(others.select(F.col("stray.node").alias("a"), F.col("x.node").alias("b")), nodes, sets, percent)
     roots = components(links.union(more))
 
     # rows without a node are in no group; as null keys they would all meet in one task
