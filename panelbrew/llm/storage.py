@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from panelbrew.session import output_dir
-from panelbrew.sources.sinks import write_and_read
+from panelbrew.sources.sinks import new_run_id
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -14,4 +14,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then start from files, so a lost executor costs no earlier step and values
     such as generated row numbers stay as they were.
     """
-    return write_and_read(df.sparkSession, df, output_dir(df.sparkSession, f"corpus/{name}"))
+    folder = f"{output_dir(df.sparkSession, f'corpus/{name}')}/run={new_run_id()}"
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
