@@ -24,7 +24,9 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that are very short, repeat themselves, or come from hosts that mostly do."""
     rows = docs.select(F.struct("*").alias("document"), "text", "source")
-    judged = stored(quality.rule_counts(rows).select("document", "source", "base_failed"), "judged_documents")
+    # a failed document still counts for its host, but its text is no longer needed
+    judged = stored(quality.rule_counts(rows).select(
+        F.when(~F.col("base_failed"), F.col("document")).alias("document"), "source", "base_failed"), "judged_documents")
     return quality.judge_hosts(judged).where("kept").select("document.*")
 
 
