@@ -132,6 +132,19 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (rest >= _least_overlap(n, m, percent))
 
 
+def _members(nodes: DataFrame) -> DataFrame:
+    """Each node ``x`` of each prefix shingle that several have, with the ``centre`` of these nodes.
+
+    The centre is the node with the fewest rarer shingles: it stands closest to what a group
+    has in common.
+    """
+    spread = nodes.select("node", "n", "root", "alone", F.posexplode("prefix").alias("at", "shingle"))
+    members = spread.select("shingle", F.struct((F.col("alone") + F.col("at")).alias("place"), "n", "node", "root").alias("x"))
+    centres = (members.groupBy("shingle").agg(F.min("x").alias("centre"), F.count("*").alias("members"))
+               .where("members > 1").select("shingle", "centre"))
+    return members.join(centres, "shingle")
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets are similar, each compared once.
 
@@ -174,13 +187,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     sets = stored(shingle_sets(docs, width, percent), "shingle_sets")
     nodes = stored(sets.where("slab IS NOT NULL").withColumn("n", F.col("n_shingles"))
                    .select("node", "n", "slab", "alone", "prefix", "classes").dropDuplicates(["node"]), "set_nodes")
-    members = nodes.select(F.struct("node", "n").alias("of"), "alone", F.posexplode("prefix").alias("at", "shingle"))
-    members = members.select("shingle", F.struct((F.col("alone") + F.col("at")).alias("place"), "of.n", "of.node").alias("x"))
-    # the member with the fewest rarer shingles stands closest to what a group has in common
-    centres = (members.groupBy("shingle").agg(F.min("x").alias("centre"), F.count("*").alias("members"))
-               .where("members > 1").select("shingle", "centre"))
-    met = members.join(centres, "shingle")
-    stars = met.where((F.col("x.node") != F.col("centre.node")) & _may_link("x", "centre", percent))
+    stars = (_members(nodes.withColumn("root", F.col("node")))
+             .where((F.col("x.node") != F.col("centre.node")) & _may_link("x", "centre", percent)))
     links = stored(_similar(stars.select(F.col("x.node").alias("a"), F.col("centre.node").alias("b")), nodes, sets, percent),
                    "similar_pairs")
 
@@ -191,11 +199,13 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
                         F.col(node) == F.col("linked"), "left").drop("linked")
                 .withColumn(name, F.coalesce(name, node)))
 
-    placed = stored(root_of(root_of(met, "x.node", "root"), "centre.node", "centre_root"), "prefix_members")
-    strays = placed.where("root != centre_root").select("shingle", F.col("x").alias("stray"), F.col("root").alias("stray_root"))
+    # nodes get their roots before their prefixes are spread out, while they are few and short
+    placed = stored(_members(root_of(nodes.drop("classes"), "node", "root"))
+                    .where("x.node != centre.node").select("shingle", "x", (F.col("x.root") != F.col("centre.root")).alias("astray")),
+                    "prefix_members")
+    strays = placed.where("astray").select("shingle", F.col("x").alias("stray"))
     others = (strays.join(placed, "shingle")
-              .where((F.col("root") != F.col("stray_root")) & (F.col("x.node") != F.col("centre.node"))
-                     & _may_link("stray", "x", percent)))
+              .where((F.col("x.root") != F.col("stray.root")) & _may_link("stray", "x", percent)))
     more = _similar(others.select(F.col("stray.node").alias("a"), F.col("x.node").alias("b")), nodes, sets, percent)
     roots = components(links.union(more))
 
