@@ -153,13 +153,19 @@ def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
     """
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    def side(table: DataFrame, name: str, *columns: str) -> DataFrame:
-        return table.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+    def side(name: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "slab", "classes")))
 
     apart = F.aggregate(F.zip_with("a_classes", "b_classes", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
     n, m = F.col("a_n"), F.col("b_n")
-    near = (pairs.join(side(nodes, "a", "n", "slab", "classes"), "a").join(side(nodes, "b", "n", "slab", "classes"), "b")
-            .where(apart <= n + m - 2 * _least_overlap(n, m, percent)).drop("a_classes", "b_classes"))
+    # stored, so that Spark knows how few they are before it moves whole sets to them
+    near = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                  .where(apart <= n + m - 2 * _least_overlap(n, m, percent)).drop("a_classes", "b_classes"), "near_pairs")
+    ends = near.select("a", "b", "a_n", "b_n", F.inline(F.array(*(
+        F.struct(F.col(x).alias("node"), F.col(f"{x}_slab").alias("slab")) for x in ("a", "b")))))
+    whole = (sets.where("slab IS NOT NULL").select("node", "slab", "tokens").join(ends, ["node", "slab"])
+             .groupBy("a", "b", "a_n", "b_n")
+             .agg(*(F.max(F.when(F.col("node") == F.col(x), F.col("tokens"))).alias(f"{x}_tokens") for x in ("a", "b"))))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,9 +174,6 @@ def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
             both = batch["a_n"].to_numpy() + batch["b_n"].to_numpy() - same
             yield batch.select(["a", "b"]).filter(pa.array(100 * same >= percent * both))
 
-    whole_sets = sets.where("slab IS NOT NULL")
-    whole = (near.join(side(whole_sets, "a", "slab", "tokens"), ["a", "a_slab"])
-             .join(side(whole_sets, "b", "slab", "tokens"), ["b", "b_slab"]))
     return whole.mapInArrow(verify, "a binary, b binary")
 
 
