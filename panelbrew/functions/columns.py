@@ -99,19 +99,31 @@ def normalized_zero(col: Column) -> Column:
     return F.when(col == 0, F.lit(0.0)).otherwise(col)
 
 
+def exact_parts(col: Column) -> tuple[Column, Column]:
+    """Sums of the finite values (decimal) and of the infinite ones (double), NaN ignored.
+
+    Jobs that add to earlier sums keep both; :func:`exact_total` puts them together. Each is
+    null when the group has no such value.
+    """
+    clean = F.when(~F.isnan(col), col)
+    infinite = F.abs(clean) == F.lit(float("inf"))
+    return F.sum(F.when(~infinite, clean).cast(EXACT_SUM_TYPE)), F.sum(F.when(infinite, clean))
+
+
+def exact_total(finite_sum: Column, infinite_sum: Column) -> Column:
+    """The sum as a double: infinite (or NaN, for both signs) as soon as a value is."""
+    return F.coalesce(infinite_sum, finite_sum.cast("double"))
+
+
 def exact_sum(col: Column) -> Column:
     """Sum of a double column without float rounding drift, nulls and NaN ignored.
 
     Finite values are summed as DECIMAL(38, 10), so the result does not depend on the
     order in which partitions are combined (a float sum can turn an exact zero into a
     tiny positive number and flip a purchase flag). Groups holding an infinite value
-    fall back to the float sum, which is then infinite or NaN. Null when the group has
-    no value.
+    sum to infinity or NaN. Null when the group has no value.
     """
-    clean = F.when(~F.isnan(col), col)
-    non_finite = F.max(F.when(F.abs(clean) == F.lit(float("inf")), F.lit(1)))
-    decimal_sum = F.sum(F.when(F.abs(clean) != F.lit(float("inf")), clean).cast(EXACT_SUM_TYPE))
-    return F.when(non_finite.isNotNull(), F.sum(clean)).otherwise(decimal_sum.cast("double"))
+    return exact_total(*exact_parts(col))
 
 
 def round_half_up(col: Column, scale: int) -> Column:

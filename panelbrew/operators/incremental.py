@@ -17,12 +17,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbrew.functions.columns import EXACT_SUM_TYPE
+from panelbrew.functions.columns import EXACT_SUM_TYPE, exact_parts, exact_total
 from panelbrew.operators import features as ft
 from panelbrew.sources.sinks import latest_run, write_run
 from panelbrew.sources.storage import child_folders
 
 KEY = ["id_cliente", "id_periodo"]
+# What later loads are added to.
+SUMS = ["volumen_exact", "volumen_infinite"]
 REFRESH_COLUMNS = ["id_cliente", "id_periodo", "volumen", "volumen_sem", "volumen_sem_dif6",
                    "volumen_sem_dif6_fut", "compra", "F_12m"]
 
@@ -32,22 +34,23 @@ def cutoff_label(cutoff: datetime) -> str:
 
 
 def exact_panel(sales: DataFrame) -> DataFrame:
-    """Monthly exact decimal volume per customer (null and NaN ignored, 0 when none)."""
+    """Monthly exact volume per customer (null and NaN ignored, 0 when none), infinite values apart."""
     rows = sales.where(F.col("id_cliente").isNotNull())
-    clean = F.when(~F.isnan("liq_um"), F.col("liq_um")).cast(EXACT_SUM_TYPE)
-    return rows.groupBy(*KEY).agg(F.coalesce(F.sum(clean), F.lit(0).cast(EXACT_SUM_TYPE)).alias("volumen_exact"))
+    finite, infinite = exact_parts(F.col("liq_um"))
+    return rows.groupBy(*KEY).agg(F.coalesce(finite, F.lit(0).cast(EXACT_SUM_TYPE)).alias("volumen_exact"),
+                                  infinite.alias("volumen_infinite"))
 
 
 def refresh_columns(panel: DataFrame) -> DataFrame:
     """Features kept by the refreshed table, from an exact panel."""
     w = ft.customer_window()
-    df = panel.withColumn("volumen", F.col("volumen_exact").cast("double"))
+    df = panel.withColumn("volumen", exact_total(F.col("volumen_exact"), F.col("volumen_infinite")))
     df = df.withColumn("volumen_sem", ft.rolling_sum("volumen", 6, w))
     df = df.withColumn("volumen_sem_dif6", ft.difference("volumen_sem", 6, w))
     df = ft.add_growth_target(df, 6, w)
     df = df.withColumn("compra", ft.purchase_flag("volumen"))
     df = ft.add_frequency(df, 12, w)
-    return df.select(*REFRESH_COLUMNS, "volumen_exact")
+    return df.select(*REFRESH_COLUMNS, *SUMS)
 
 
 def latest_version(spark: SparkSession, store: str, before: str | None = None) -> str | None:
@@ -79,8 +82,8 @@ def refresh(spark: SparkSession, sales: DataFrame, store: str, cutoff: datetime)
         delta = exact_panel(loaded.where(F.col("fecha_carga") > F.lit(prev_cut)))
         touched = delta.select("id_cliente").distinct()
         kept = old.join(touched, on="id_cliente", how="left_anti")
-        old_touched = old.join(touched, on="id_cliente", how="left_semi").select(*KEY, "volumen_exact")
-        merged = old_touched.unionByName(delta).groupBy(*KEY).agg(F.sum("volumen_exact").alias("volumen_exact"))
+        old_touched = old.join(touched, on="id_cliente", how="left_semi").select(*KEY, *SUMS)
+        merged = old_touched.unionByName(delta).groupBy(*KEY).agg(*(F.sum(c).alias(c) for c in SUMS))
         table = kept.unionByName(refresh_columns(merged))
     return spark.read.parquet(write_run(table, target))
 

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbrew.functions.columns import measure_columns, numeric_columns
+from panelbrew.functions.columns import numeric_columns
 from panelbrew.operators import correlations as cor
 from panelbrew.operators import distributions as dist
 from panelbrew.operators import profile as pr
@@ -38,6 +38,11 @@ def numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return _per_table(spark, base_dir, pr.numeric_profile)
 
 
+def character_frequencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of every character in the text columns, to spot stray blanks and damaged encodings."""
+    return _per_table(spark, base_dir, pr.character_frequencies)
+
+
 def value_counts_top(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten most frequent values of every text and integer staging column."""
     return _per_table(spark, base_dir, pr.value_counts_top)
@@ -112,7 +117,7 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
     ``rank_correlations`` (Spearman) and ``interactions`` (2-D bins) expand every row once
     per column pair; for wide tables they dominate the cost and can be left out.
     """
-    measures = [c for c, _ in measure_columns(df.schema)]
+    numbers = numeric_columns(df.schema)
     sections = {
         "overview": qa.overview(df, "table"),
         "dictionary": qa.data_dictionary(df),
@@ -120,17 +125,19 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
         "describe_text": st.describe_text(df),
         "shape": st.shape_stats(df),
         "numeric_profile": pr.numeric_profile(df),
-        "histograms": dist.histogram(df, measures, bins) if measures else None,
+        "histograms": dist.histogram(df, numbers, bins) if numbers else None,
+        "boxes": dist.column_boxes(df, numbers),
         "value_counts": pr.value_counts_top(df),
         "extremes": pr.extreme_values(df),
         "text_lengths": pr.text_length_profile(df),
         "words": pr.word_frequencies(df),
+        "characters": pr.character_frequencies(df),
         "pearson": cor.pearson(df),
         "spearman": cor.spearman(df) if rank_correlations else None,
         "cramers_v": cor.cramers_v(df),
         "missing_patterns": pr.missing_patterns(df),
         "missing_correlations": cor.missing_indicator_correlations(df),
-        "interactions": cor.interaction_bins(df, measures, 10) if interactions else None,
+        "interactions": cor.interaction_bins(df, numbers, 10) if interactions else None,
         "duplicates": qa.duplicate_rows(df, 10),
         "alerts": alerts_of(df),
         "sample": pr.head_tail(df, 10),

@@ -119,6 +119,12 @@ def measure_density_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
     return union_all(frames)
 
 
+def measure_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of each district and macro measure."""
+    return union_all([with_table_name(dist.column_boxes(df, [c for c, _ in measure_columns(df.schema)]), name)
+                      for name, df in _measure_tables(spark, base_dir).items()])
+
+
 def volume_density_by_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Density curve of volumes strictly between 0 and 10 per product mix."""
     sales = read_staging_table(spark, base_dir, "venta_historica")

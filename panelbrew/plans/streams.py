@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelbrew.functions.columns import exact_total
 from panelbrew.session import output_dir
 from panelbrew.sources.storage import is_folder
 from panelbrew.sources.tables import table_path
@@ -45,7 +46,7 @@ def streaming_monthly_customer_volume(spark: SparkSession, base_dir: str) -> Dat
     jobs.start_upsert_aggregate(spark, agg, out, ckpt).awaitTermination()
     table = jobs.current_values(spark, out, ["id_categoria", "id_cliente", "id_periodo"])
     return table.select("id_categoria", "id_cliente", "id_periodo",
-                        F.coalesce(F.col("volumen_exact").cast("double"), F.lit(0.0)).alias("volumen"),
+                        F.coalesce(exact_total(F.col("volumen_exact"), F.col("volumen_infinite")), F.lit(0.0)).alias("volumen"),
                         F.col("n_rows").cast("bigint").alias("n_rows"), "last_load")
 
 
@@ -57,4 +58,4 @@ def streaming_period_mix_summary(spark: SparkSession, base_dir: str) -> DataFram
     table = jobs.current_values(spark, out, ["periodo", "id_categoria", "tipo_mix"])
     return table.select("periodo", "id_categoria", "tipo_mix",
                         F.col("cantidad_ventas").cast("bigint").alias("cantidad_ventas"),
-                        F.col("volumen_exact").cast("double").alias("venta_hecto_litros"))
+                        exact_total(F.col("volumen_exact"), F.col("volumen_infinite")).alias("venta_hecto_litros"))

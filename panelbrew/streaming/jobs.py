@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelbrew.functions.columns import EXACT_SUM_TYPE
+from panelbrew.functions.columns import exact_parts
 from panelbrew.operators import ingest as ig
 from panelbrew.sources.schemas import VENTA_HISTORICA
 from panelbrew.sources.sinks import new_run_id
@@ -151,14 +151,15 @@ def current_values(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFr
 def monthly_customer_volume_stream(stream: DataFrame) -> DataFrame:
     """Running exact volume, rows and last load time per category, customer and month."""
     rows = stream.where(F.col("id_cliente").isNotNull() & F.col("id_categoria").isNotNull())
-    clean = F.when(~F.isnan("liq_um"), F.col("liq_um")).cast(EXACT_SUM_TYPE)
+    finite, infinite = exact_parts(F.col("liq_um"))
     return rows.groupBy("id_categoria", "id_cliente", "id_periodo").agg(
-        F.sum(clean).alias("volumen_exact"), F.count(F.lit(1)).alias("n_rows"),
+        finite.alias("volumen_exact"), infinite.alias("volumen_infinite"), F.count(F.lit(1)).alias("n_rows"),
         F.max("fecha_carga").alias("last_load"))
 
 
 def period_mix_summary_stream(stream: DataFrame) -> DataFrame:
     """Running rows and exact volume per month, category and mix."""
-    clean = F.when(~F.isnan("liq_um"), F.col("liq_um")).cast(EXACT_SUM_TYPE)
+    finite, infinite = exact_parts(F.col("liq_um"))
     return stream.groupBy(F.col("id_periodo").alias("periodo"), "id_categoria", "tipo_mix").agg(
-        F.count(F.lit(1)).alias("cantidad_ventas"), F.sum(clean).alias("volumen_exact"))
+        F.count(F.lit(1)).alias("cantidad_ventas"), finite.alias("volumen_exact"),
+        infinite.alias("volumen_infinite"))

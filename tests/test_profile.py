@@ -59,6 +59,19 @@ def test_word_frequencies_count_occurrences_and_values(spark):
     assert got == {"con": (4, 3), "patente": (3, 3), "nota": (1, 1), "señal": (1, 1), "3": (1, 1)}
 
 
+def test_character_frequencies_count_code_points(spark):
+    # invented text for the test, with a symbol outside the basic plane
+    df = spark.createDataFrame([("aA a",), ("a\U0001F37A",), ("a\U0001F37A",), ("",), (None,)], "s string")
+    got = {r.character: (r.n, r.n_values, r.share) for r in pr.character_frequencies(df).collect()}
+    assert got == {"a": (4, 3, 0.5), "A": (1, 1, 0.125), " ": (1, 1, 0.125), "\U0001F37A": (2, 2, 0.25)}
+
+
+def test_long_texts_are_counted_in_linear_time(spark):
+    df = spark.createDataFrame([(" ".join(f"w{i}" for i in range(60_000)) + " w7",)], "s string")
+    got = {r.word: r.n for r in pr.word_frequencies(df).where("n > 1").collect()}
+    assert got == {"w7": 2}
+
+
 def test_value_counts_break_ties_by_value(spark):
     df = spark.createDataFrame([(10, "b"), (9, "a"), (10, "a"), (9, "b"), (100, None)], "n int, s string")
     rows = pr.value_counts_top(df, 2).orderBy("col", "rank").collect()
