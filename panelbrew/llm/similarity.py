@@ -33,14 +33,16 @@ PERCENT = 80
 CLASSES = 32
 # Documents counted per shingle; beyond it shingles are equally frequent.
 MOST = 255
+# Buckets of sets by which those without a near pair are left out before whole sets are moved.
+BUCKETS = 1 << 20
 
 _COUNTS = pa.schema([("slab", pa.int32()), ("part", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
 _SENT = "slab int, part int, hashes binary, counts binary"
 _SETS = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()),
                    ("node", pa.binary()), ("slab", pa.int32()), ("alone", pa.int64()), ("prefix", pa.list_(pa.int64())),
-                   ("classes", pa.list_(pa.int32())), ("tokens", pa.binary())])
+                   ("classes", pa.list_(pa.int16())), ("tokens", pa.binary())])
 _SET_COLUMNS = ("doc_id long, text_hash long, n_shingles long, node binary, slab int, alone long, "
-                "prefix array<long>, classes array<int>, tokens binary")
+                "prefix array<long>, classes array<smallint>, tokens binary")
 
 
 def _sets(text: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +112,9 @@ def shingle_sets(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) ->
                 out.append((doc_id, text_hash, n, node, None, None, None, None, None))
                 continue
             sent.add(node)
-            classes = np.bincount((hashes[a:b] % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES)
+            # a count too high for its type is lowered, which can only let more pairs pass
+            classes = np.minimum(np.bincount((hashes[a:b] % np.uint64(CLASSES)).astype(np.int64), minlength=CLASSES),
+                                 np.iinfo(np.int16).max)
             out.append((doc_id, text_hash, n, node, slab, own, hashes[a + own:a + prefix].view(np.int64),
                         classes, hashes[a + own:b].tobytes()))
         return slabs.table(_SETS, out)
@@ -163,7 +167,10 @@ def _similar(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int)
                   .where(apart <= n + m - 2 * _least_overlap(n, m, percent)).drop("a_classes", "b_classes"), "near_pairs")
     ends = near.select("a", "b", "a_n", "b_n", F.inline(F.array(*(
         F.struct(F.col(x).alias("node"), F.col(f"{x}_slab").alias("slab")) for x in ("a", "b")))))
-    whole = (sets.where("slab IS NOT NULL").select("node", "slab", "tokens").join(ends, ["node", "slab"])
+    bucket = F.pmod(F.xxhash64("node", "slab"), F.lit(BUCKETS)).alias("bucket")
+    wanted = F.broadcast(ends.select(bucket).distinct())  # at most BUCKETS numbers, whatever the number of pairs
+    whole = (sets.where("slab IS NOT NULL").select("node", "slab", "tokens", bucket).join(wanted, "bucket", "left_semi")
+             .drop("bucket").join(ends, ["node", "slab"])
              .groupBy("a", "b", "a_n", "b_n")
              .agg(*(F.max(F.when(F.col("node") == F.col(x), F.col("tokens"))).alias(f"{x}_tokens") for x in ("a", "b"))))
 

@@ -33,7 +33,7 @@ class Layout:
     coarse_bits: int
 
     def coarse(self, hashes: np.ndarray) -> np.ndarray:
-        """Hashes without their low bits, which take half the space; one in 16,000 then meets a stranger."""
+        """Hashes without their low bits, which take half the space; one in 1,000 then meets a stranger."""
         low = np.uint64(64 - self.coarse_bits)
         return (hashes >> low) << low
 
@@ -50,19 +50,26 @@ def layout(docs: DataFrame) -> Layout:
     growth = max(1.0, math.sqrt(MESSAGE_WORDS * total_words / (SLAB_BYTES / BYTES_PER_WORD * PART_WORDS)))
     slabs = max(busy, math.ceil(total / (SLAB_BYTES * growth)))
     parts = max(min(busy, total_words // slabs // MESSAGE_WORDS), total_words / (PART_WORDS * growth), 2)
-    return Layout(slabs, math.ceil(math.log2(parts)), min(64, total_words.bit_length() + 14))
+    return Layout(slabs, math.ceil(math.log2(parts)), min(64, total_words.bit_length() + 10))
 
 
 def pack(ascending: np.ndarray) -> bytes:
-    """Ascending unsigned numbers as differences, like bytes together for the codec to shrink."""
+    """Ascending unsigned numbers as differences, like bytes together for the codec to shrink.
+
+    Low bits that no number uses are left out; the first byte says how many.
+    """
     steps = np.diff(ascending, prepend=ascending.dtype.type(0))
-    return steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
+    used = int(np.bitwise_or.reduce(steps)) if len(steps) else 0
+    unused = max((used & -used).bit_length() - 1, 0)
+    steps >>= steps.dtype.type(unused)
+    return bytes([unused]) + steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
 
 
 def unpack(data: bytes, dtype=np.uint64) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(dtype).ravel(), dtype=dtype)
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1)
+    steps = np.ascontiguousarray(planes.T).view(dtype).ravel()
+    return np.cumsum(steps << np.dtype(dtype).type(data[0]), dtype=dtype)
 
 
 def by_part(hashes: np.ndarray, bits: int) -> list[tuple[int, slice]]:
