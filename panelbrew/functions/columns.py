@@ -162,8 +162,3 @@ def measure_columns(schema: StructType, exclude: tuple[str, ...] = MEASURE_EXCLU
         if not hit:
             chosen.append((field.name, position))
     return chosen[:max_vars]
-
-
-def safe_corr(x: Column, y: Column) -> Column:
-    """Sample Pearson correlation; null instead of an error when a deviation is 0."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbrew.functions.columns import numeric_columns
+from panelbrew.functions.columns import measure_columns, numeric_columns
 from panelbrew.operators import correlations as cor
 from panelbrew.operators import distributions as dist
 from panelbrew.operators import profile as pr
@@ -111,11 +111,11 @@ def enriched_sales_correlations(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 30,
-                     rank_correlations: bool = True, interactions: bool = True) -> dict[str, DataFrame]:
+                     rank_correlations: bool = True) -> dict[str, DataFrame]:
     """Every section of an explorative profile of one table, as lazy DataFrames.
 
-    ``rank_correlations`` (Spearman) and ``interactions`` (2-D bins) expand every row once
-    per column pair; for wide tables they dominate the cost and can be left out.
+    ``rank_correlations`` (Spearman) expand every row once per column pair; for wide tables
+    they dominate the cost and can be left out.
     """
     numbers = numeric_columns(df.schema)
     sections = {
@@ -137,7 +137,7 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
         "cramers_v": cor.cramers_v(df),
         "missing_patterns": pr.missing_patterns(df),
         "missing_correlations": cor.missing_indicator_correlations(df),
-        "interactions": cor.interaction_bins(df, numbers, 10) if interactions else None,
+        "interactions": cor.interaction_bins(df, numbers, 10),
         "duplicates": qa.duplicate_rows(df, 10),
         "alerts": alerts_of(df),
         "sample": pr.head_tail(df, 10),
@@ -171,9 +171,8 @@ def profile_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles of the five extracts, the enriched line and monthly tables and the beer features.
 
-    Every section except the pairwise rank correlations and 2-D bins, which for these
-    wide tables would expand each row once per column pair (they remain available per
-    table through ``profile_bundle``, ``spearman_correlations`` and ``interaction_bins``).
+    Every section except the rank correlations, which for these wide tables would expand
+    each row once per column pair (``profile_bundle`` and ``spearman_correlations`` have them).
     """
     tables = dict(analysed_datasets(spark, base_dir))
     tables["ventas_cervezas_enriquecidas"] = enriched_sales(spark, base_dir, BEER)
@@ -186,7 +185,7 @@ def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     def one(item):
         name, df = item
         return profile_table(spark, df, name, f"{root}/{name}", materialize=True,
-                             rank_correlations=False, interactions=False)
+                             rank_correlations=False)
 
     # each profile is many small jobs: profiling a few tables at once keeps the cores busy
     with ThreadPoolExecutor(max_workers=3) as pool:

@@ -120,3 +120,31 @@ def test_interaction_bins_cover_every_cell(spark):
     df = spark.createDataFrame([(float(i), float(i % 4)) for i in range(20)] + [(None, 1.0)], "x double, y double")
     rows = cor.interaction_bins(df, ["x", "y"], 10).collect()
     assert len(rows) == 100 and sum(r["count"] for r in rows) == 20
+
+
+def test_pair_statistics_match_numpy_over_each_pairs_own_rows(spark):
+    rng = np.random.default_rng(3)
+    a = 1e9 + rng.normal(size=600)
+    values = np.array([a, a + rng.normal(size=600), rng.integers(0, 5, 600).astype(float), np.full(600, 0.1)])
+    values[1, ::7] = np.nan
+    values[2, ::5] = np.inf
+    df = spark.createDataFrame([tuple(map(float, row)) for row in values.T], "a double, b double, c double, d double").repartition(5)
+    correlations = {(r.col_a, r.col_b): r for r in cor.pearson(df).collect()}
+    counts = {(r.col_x, r.col_y, r.bin_x, r.bin_y): r["count"] for r in cor.interaction_bins(df, list("abcd"), 4).collect()}
+    assert len(counts) == 6 * 16
+    for i, j in [(0, 1), (0, 2), (1, 2), (0, 3)]:
+        x, y = values[[i, j]][:, np.isfinite(values[i]) & np.isfinite(values[j])]
+        found = correlations["abcd"[i], "abcd"[j]]
+        assert found.n == len(x)
+        if j == 3:
+            assert found.r is None
+        else:  # at 1e9 a double has seven decimals; sums of plain squares would be off by whole numbers
+            assert found.r == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-7)
+        expected = np.histogram2d(x, y, 4)[0]
+        assert [[counts["abcd"[i], "abcd"[j], p, q] for q in range(1, 5)] for p in range(1, 5)] == expected.tolist()
+
+
+def test_pair_statistics_of_a_table_without_rows(spark):
+    df = spark.createDataFrame([], "a double, b int")
+    assert [(r.n, r.r) for r in cor.pearson(df).collect()] == [(0, None)]
+    assert cor.interaction_bins(df, ["a", "b"], 4).count() == 0
