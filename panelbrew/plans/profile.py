@@ -110,13 +110,8 @@ def enriched_sales_correlations(spark: SparkSession, base_dir: str) -> DataFrame
     return cor.pearson(table, numeric_columns(table.schema))
 
 
-def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 30,
-                     rank_correlations: bool = True) -> dict[str, DataFrame]:
-    """Every section of an explorative profile of one table, as lazy DataFrames.
-
-    ``rank_correlations`` (Spearman) expand every row once per column pair; for wide tables
-    they dominate the cost and can be left out.
-    """
+def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 30) -> dict[str, DataFrame]:
+    """Every section of an explorative profile of one table, as lazy DataFrames."""
     numbers = numeric_columns(df.schema)
     sections = {
         "overview": qa.overview(df, "table"),
@@ -133,7 +128,7 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
         "words": pr.word_frequencies(df),
         "characters": pr.character_frequencies(df),
         "pearson": cor.pearson(df),
-        "spearman": cor.spearman(df) if rank_correlations else None,
+        "spearman": cor.spearman(df),
         "cramers_v": cor.cramers_v(df),
         "missing_patterns": pr.missing_patterns(df),
         "missing_correlations": cor.missing_indicator_correlations(df),
@@ -169,11 +164,7 @@ def profile_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profiles of the five extracts, the enriched line and monthly tables and the beer features.
-
-    Every section except the rank correlations, which for these wide tables would expand
-    each row once per column pair (``profile_bundle`` and ``spearman_correlations`` have them).
-    """
+    """Profiles of the five extracts, the enriched line and monthly tables and the beer features."""
     tables = dict(analysed_datasets(spark, base_dir))
     tables["ventas_cervezas_enriquecidas"] = enriched_sales(spark, base_dir, BEER)
     tables["ventas_analcoholicas_enriquecidas"] = enriched_sales(spark, base_dir, NON_ALCOHOLIC)
@@ -184,8 +175,7 @@ def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def one(item):
         name, df = item
-        return profile_table(spark, df, name, f"{root}/{name}", materialize=True,
-                             rank_correlations=False)
+        return profile_table(spark, df, name, f"{root}/{name}", materialize=True)
 
     # each profile is many small jobs: profiling a few tables at once keeps the cores busy
     with ThreadPoolExecutor(max_workers=3) as pool:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from panelbrew.operators import correlations as cor
+from panelbrew.operators import pairs
 from panelbrew.operators import profile as pr
 from panelbrew.operators.alerts import column_alerts
 
@@ -27,6 +28,23 @@ def test_spearman_matches_ranked_pearson(spark):
         assert got[(a, b)].rho == pytest.approx(expected)
 
 
+def test_ranks_are_taken_over_each_pairs_own_rows(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "CHUNK_RANKS", 300)  # several chunks
+    rng = np.random.default_rng(8)
+    values = rng.integers(0, 40, (5, 300)).astype(float)
+    values[1, :90] = values[2, :90] = np.nan
+    values[3, 60:200] = np.inf
+    values[4] = 7.0
+    df = spark.createDataFrame([tuple(map(float, row)) for row in values.T], "a double, b double, c double, d double, e double")
+    got = {(r.col_a, r.col_b): r for r in cor.spearman(df.union(df.limit(50))).collect()}
+    assert len(got) == 10 and got["a", "e"].rho is None
+    frame = pd.DataFrame(np.c_[values, values[:, :50]].T, columns=list("abcde")).replace(np.inf, np.nan)
+    for a, b in ["ab", "ac", "ad", "bc", "bd", "cd"]:
+        pair = frame[[a, b]].dropna()
+        assert got[a, b].n == len(pair)
+        assert got[a, b].rho == pytest.approx(pair.rank().corr().iloc[0, 1])
+
+
 def test_pearson_guards_constant_columns(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, 7.0, 5.0), (float("inf"), 1.0, 5.0)],
                                "a double, b double, c double")
@@ -147,4 +165,5 @@ def test_pair_statistics_match_numpy_over_each_pairs_own_rows(spark):
 def test_pair_statistics_of_a_table_without_rows(spark):
     df = spark.createDataFrame([], "a double, b int")
     assert [(r.n, r.r) for r in cor.pearson(df).collect()] == [(0, None)]
+    assert [(r.n, r.rho) for r in cor.spearman(df).collect()] == [(0, None)]
     assert cor.interaction_bins(df, ["a", "b"], 4).count() == 0
