@@ -31,11 +31,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = stored(similarity.near_duplicates(docs).where("doc_id != component_id")
-                    .select(F.col("doc_id").alias("other"), "text_hash").distinct(), "near_copies")
-    return docs.join(others, (docs["doc_id"] == others["other"]) & (F.xxhash64(docs["text"]) == others["text_hash"]),
-                     "left_anti")
+    """Keep one row of each group of near duplicates: that with the smallest id, one without id only if none has any."""
+    # ids may repeat or be missing: a stored key tells all rows apart
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("document")), "keyed_documents")
+    groups = similarity.near_duplicates(rows.select(F.col("key").alias("doc_id"), "document.text"))
+    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("key"), "component_id"), "near_copies")
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    doc_id = F.col("document.doc_id").cast("long")
+    order = rows.select("key", F.struct(doc_id.isNull().alias("missing"), doc_id.alias("doc_id"), "key").alias("place"))
+    first = members.join(order, "key").groupBy("component_id").agg(F.min("place").alias("first")).select("first.key")
+    others = stored(members.select("key").join(first, "key", "left_anti"), "surplus_copies")
+    return rows.join(others, "key", "left_anti").select("document.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
