@@ -41,6 +41,7 @@ PRIOR = 1e-3
 OUTSIDE, BEGIN, INSIDE = range(3)
 WEIGHTS = 1 << 16
 PARTING = WHITE_SPACE + b"\"'`,;:=()<>{}[]|"
+_PARTING = PARTING.decode()
 
 # Digits, upper case, lower case, and bytes of characters beyond ASCII.
 _CLASSES = np.zeros((4, 256), bool)
@@ -222,8 +223,20 @@ def train(docs: DataFrame, documents: int = TRAIN_DOCUMENTS) -> Field:
     return field
 
 
+def _uncovered(low: int, high: int, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Parts of a range that ``spans``, in order, leave out."""
+    for start, _, end in spans:
+        if start >= high:
+            break
+        if start > low:
+            yield low, start
+        low = max(low, end)
+    if low < high:
+        yield low, high
+
+
 def find_spans(texts: pa.Array, field: Field) -> list[list[tuple[int, int, int]]]:
-    """All spans (start, kind, end) of each text in characters: the patterns' and the field's others."""
+    """All spans (start, kind, end) of each text in characters: the patterns', and what the field finds beyond them."""
     out = [pattern_spans(t or "") for t in texts.to_pylist()]
     features, starts, ends, rows = _features(texts)
     tags = field.tag(features, rows)
@@ -237,8 +250,12 @@ def find_spans(texts: pa.Array, field: Field) -> list[list[tuple[int, int, int]]
         taken = out[k][:]
         for a, b in zip(own[first], own[np.r_[first[1:], len(own)] - 1]):
             low, high = int(place[starts[a] - base]) - 1, int(place[ends[b] - base - 1])
-            if not any(s < high and low < e for s, _, e in taken):
-                out[k].append((low, 3, high))
+            for begin, end in _uncovered(low, high, taken):
+                # like tokens, parts neither start nor end with characters that part tokens
+                end = begin + len(text[begin:end].rstrip(_PARTING))
+                start = end - len(text[begin:end].lstrip(_PARTING))
+                if start < end:
+                    out[k].append((start, 3, end))
         out[k].sort()
     return out
 
@@ -279,7 +296,7 @@ def mask(docs: DataFrame, field: Field, replacement: str = "[secret]") -> DataFr
     def cover(text: str, spans: list[tuple[int, int, int]]) -> str:
         out, at = [], 0
         for start, _, end in spans:
-            if start >= at:
+            if start > at or not out:  # spans that touch are one secret
                 out += [text[at:start], replacement]
             at = max(at, end)
         return "".join([*out, text[at:]])

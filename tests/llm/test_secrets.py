@@ -6,9 +6,10 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from panelbrew.llm.secrets import Field, mask, pattern_spans, scan, train
+from panelbrew.llm.secrets import Field, _features, mask, pattern_spans, scan, train
 
 
 def made_up(rng, size=40):
@@ -52,6 +53,16 @@ def test_field_tags_secrets_under_other_names(spark, field):
     assert (masked[3].text, masked[4].text, masked[1].spans) == (None, "", 5)
 
 
+def test_what_a_pattern_leaves_of_a_tagged_secret_is_masked(spark):
+    text = "é the password=hunter2!x$9, works"
+    features, *_ = _features(pa.array([text]))
+    field = Field()
+    field.weights[features[3, 2], 1] = 9  # tags tokens of the password's size and shape
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert scan(docs, field).first().spans == "assign:6:22,tagged:22:26"
+    assert mask(docs, field).first().text == "é the [secret], works"
+
+
 def test_decoding_is_exact():
     rng = np.random.default_rng(3)
     for _ in range(60):
