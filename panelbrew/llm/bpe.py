@@ -72,6 +72,10 @@ class ByteBPE:
                 out += self._blocks(part)
         return np.concatenate(out)
 
+    def encode_ordinary(self, text: str) -> np.ndarray:
+        """Ids of a whole text in which strings of added tokens are text like any other."""
+        return np.concatenate([np.zeros(0, np.uint32), *self._blocks(text)])
+
     def _blocks(self, text: str) -> Iterator[np.ndarray]:
         low = 0
         while low < len(text):
