@@ -12,9 +12,10 @@ megabytes, which send and receive each pair once, however many of their document
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelbrew.llm.bpe import load, shared_definition, tokenizer_file
+from panelbrew.llm.bpe import BLOCK, load, shared_definition, tokenizer_file
 from panelbrew.llm.perfect_hash import PerfectHash
 from panelbrew.llm.slabs import member
 from panelbrew.llm.storage import stored
 
+# No token of either kind holds both a blank and a character before it that is no white space. So texts
+# can be encoded in parts, cut at such blanks; both tokenizers see a part after a blank again.
+BEFORE_WORD = re.compile(r"(?s)(?<=[\S\x1c-\x1f]) (?=.)")
+NOWHERE = re.compile("(?!)")
+
 # Text bytes of a chunk.
 CHUNK_BYTES = 8 << 20
 # Ids of the second vocabulary take this many bits of a pair.
@@ -54,16 +60,33 @@ class _Tokenizers:
         self.sizes = [np.array([len(x) for x in tokens]) for tokens in (self.first_bytes, self.second_bytes)]
         # decimal ids with what may follow them in a list of groups
         self.decimals = np.array([f"{k}{mark}" for k in range(max(map(len, self.sizes))) for mark in ",|;"], object)
+        self.widths = np.array([len(x) for x in self.decimals])
+        crossed = any(re.search("[^▁]▁", piece) for piece in self.second.id_to_piece(list(range(self.second.get_piece_size()))))
+        self.cut = NOWHERE if crossed else BEFORE_WORD
+
+    def _first_ids(self, sizes: np.ndarray, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the first vocabulary and the part of each, from encoding all parts in one text.
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of both vocabularies; none if the text is empty or either changes its bytes."""
-        marked = " " + text
-        first, second = self.first.encode_ordinary(marked), self.second.encode(text, num_threads=1)
-        data = marked.encode()
-        if (text and b"".join(map(self.second_bytes.__getitem__, second)) == data
-                and b"".join(map(self.first_bytes.__getitem__, first.tolist())) == data):
-            return first.astype(np.int64), np.array(second, np.int64)
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        A lone full stop between parts keeps their outer white space apart.
+        """
+        ids = self.first.encode_ordinary("".join(f" {p} ." for p in parts)).astype(np.int64)
+        begin, ends = np.cumsum(sizes + 2) - sizes - 2, np.cumsum(self.sizes[0][ids])
+        part = np.searchsorted(begin, ends) - 1
+        inside = ends - begin[part] <= sizes[part]
+        return ids[inside], part[inside]
+
+    def encode(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids in either vocabulary, and the part of each. Parts whose bytes a tokenizer changes have none."""
+        marked = [(" " + p).encode() for p in parts]
+        first, of_first = self._first_ids(np.array([len(m) for m in marked], np.int64), parts)
+        found = self.second.encode(parts, num_threads=1)
+        second = np.fromiter(chain.from_iterable(found), np.int64)
+        of_second = np.repeat(np.arange(len(parts)), [len(ids) for ids in found])
+        if b"".join(map(self.second_bytes.__getitem__, second.tolist())) != b"".join(marked):  # the first changes none
+            same = np.array([b"".join(map(self.second_bytes.__getitem__, ids)) == m for m, ids in zip(marked, found)])
+            first, of_first = first[same[of_first]], of_first[same[of_first]]
+            second, of_second = second[same[of_second]], of_second[same[of_second]]
+        return [first, second], [of_first, of_second]
 
 
 @lru_cache(maxsize=2)
@@ -71,60 +94,83 @@ def _tokenizers(definition: str, model: bytes) -> _Tokenizers:
     return _Tokenizers(definition, model)
 
 
-@dataclass
-class Aligned:
-    """Tokens of several texts in a row: ids, and the group that each is in. Groups don't cross texts."""
-
-    first: np.ndarray
-    second: np.ndarray
-    first_group: np.ndarray
-    second_group: np.ndarray
-    rows: np.ndarray  # the text of each group
-    texts: int
-
-    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, pair of ids and number of links, for each different pair of a group."""
-        groups = len(self.rows)
+def _different(numbers: np.ndarray) -> np.ndarray:
+    """Each of the numbers, which are not negative, once and in order; faster than ``np.unique`` on many."""
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
 
-        def different(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            keys, times = np.unique(group << 20 | ids, return_counts=True)
-            return keys >> 20, keys & ((1 << 20) - 1), times
 
-        group, first, times = different(self.first_group, self.first)
-        other, second, other_times = different(self.second_group, self.second)
-        partners = np.bincount(other, minlength=groups)
-        begin = np.cumsum(partners) - partners
-        repeats = partners[group]
-        own = np.repeat(np.arange(len(group)), repeats)
-        with_ = begin[group][own] + np.arange(len(own)) - (np.cumsum(repeats) - repeats)[own]
-        return self.rows[group][own], first[own] << SECOND_BITS | second[with_], times[own] * other_times[with_]
+def _ranges(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges with these beginnings and sizes, one range after another."""
+    return np.repeat(begin - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def align(texts: pa.ChunkedArray | pa.Array, tokenizers: _Tokenizers) -> Aligned:
-    """Encode each text twice and cut both token rows where tokens of both end."""
-    encoded = [tokenizers.encode(t.as_py() or "") for t in texts]
-    ids = [np.concatenate([np.zeros(0, np.int64), *side]) for side in zip(*encoded)] if encoded else [np.zeros(0, np.int64)] * 2
-    ends = [np.cumsum(sizes[side]) for sizes, side in zip(tokenizers.sizes, ids)]
-    cuts = ends[0][member(ends[0], ends[1])[0]]
-    closed = np.cumsum([0, *(len(first) for first, _ in encoded)])[1:]
-    last = np.where(closed > 0, ends[0][closed - 1], 0) if len(ends[0]) else np.zeros(len(encoded), np.int64)
-    return Aligned(*ids, *(np.searchsorted(cuts, e) for e in ends), np.searchsorted(last, cuts), len(encoded))
+class Aligned:
+    """Texts as parts, and the tokens of each different part in groups.
 
+    ``part`` and ``text`` say which parts make up which texts, in order. Texts that are empty or whose
+    bytes either tokenizer changes have none. ``ids`` are the tokens of all different parts in either
+    vocabulary, ``group`` the group of each, and ``of_group`` the part of each group.
+    """
 
-def _written(found: Aligned, tokenizers: _Tokenizers) -> list[str]:
-    """Each text's groups: ``a1,a2|b1;a3|b2,b3`` with the ids of both vocabularies in order."""
-    groups = len(found.rows)
-    firsts, seconds = (np.bincount(g, minlength=groups) for g in (found.first_group, found.second_group))
+    def __init__(self, texts: pa.ChunkedArray | pa.Array, tokenizers: _Tokenizers):
+        split = [tokenizers.cut.split(t) if t else [] for t in texts.to_pylist()]
+        text = np.repeat(np.arange(len(texts)), [len(parts) for parts in split])
+        coded = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
+        different, part = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        self.ids, of = tokenizers.encode(different)
+        changed = np.bincount(of[0], minlength=len(different)) == 0
+        without = np.zeros(len(texts), bool)
+        without[text[changed[part]]] = True
+        usable = ~without[text]
+        self.part, self.text, self.texts, self.parts = part[usable], text[usable], len(texts), len(different)
+        ends = [np.cumsum(sizes[side]) for sizes, side in zip(tokenizers.sizes, self.ids)]
+        shared, _ = member(*ends)
+        self.group = [np.searchsorted(ends[0][shared], e) for e in ends]
+        self.of_group = of[0][shared]
+        self.tokens = [np.bincount(g, minlength=len(self.of_group)) for g in self.group]
 
-    def codes(ids: np.ndarray, group: np.ndarray, mark: int) -> np.ndarray:
-        return 3 * ids + mark * (np.diff(group, append=groups) > 0)
+    def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Part, pair of ids and number of links, for each different pair of a group."""
+        def different(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            keys, times = np.unique(group << 20 | ids, return_counts=True)
+            return keys >> 20, keys & ((1 << 20) - 1), times
 
-    order = np.empty(len(found.first) + len(found.second), np.int64)
-    order[np.arange(len(found.first)) + (np.cumsum(seconds) - seconds)[found.first_group]] = codes(found.first, found.first_group, 1)
-    order[np.arange(len(found.second)) + np.cumsum(firsts)[found.second_group]] = codes(found.second, found.second_group, 2)
-    sizes = np.bincount(found.rows, firsts + seconds, found.texts).astype(np.int64)
-    ends = np.cumsum(sizes)
-    return ["".join(tokenizers.decimals[order[a:b]])[:-1] for a, b in zip(ends - sizes, ends)]
+        (group, first, times), (other, second, others) = map(different, self.group, self.ids)
+        partners = np.bincount(other, minlength=len(self.of_group))
+        own = np.repeat(np.arange(len(group)), partners[group])
+        at = _ranges((np.cumsum(partners) - partners)[group], partners[group])
+        return self.of_group[group][own], first[own] << SECOND_BITS | second[at], times[own] * others[at]
+
+    def documents(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair, and how many texts link it."""
+        low = (1 << 32) - 1
+        part, pair, _ = self.links()
+        pairs = _different(part << 32 | pair)
+        begin = np.searchsorted(pairs, np.arange(self.parts + 1) << 32)
+        used = _different(self.text << 32 | self.part)
+        sizes = np.diff(begin)[used & low]
+        linked = _different(np.repeat(used >> 32, sizes) << 32 | pairs[_ranges(begin[used & low], sizes)] & low)
+        return np.unique(linked & low, return_counts=True)
+
+    def per_text(self, of: np.ndarray, values: np.ndarray | int) -> np.ndarray:
+        """Sum over each text's parts, where ``values`` belong to the parts ``of``."""
+        parts, texts = np.zeros(self.parts, np.int64), np.zeros(self.texts, np.int64)
+        np.add.at(parts, of, values)
+        np.add.at(texts, self.text, parts[self.part])
+        return texts
+
+    def written(self, tokenizers: _Tokenizers) -> list[str]:
+        """Each text's groups: ``a1,a2|b1;a3|b2,b3`` with the ids of both vocabularies in order."""
+        (first, second), groups = self.tokens, len(self.of_group)
+        codes = np.empty(first.sum() + second.sum(), np.int64)
+        for before, mark, ids, group in zip((np.cumsum(second) - second, np.cumsum(first)), (1, 2), self.ids, self.group):
+            codes[np.arange(len(ids)) + before[group]] = 3 * ids + mark * (np.diff(group, append=groups) > 0)
+        written, widths = "".join(tokenizers.decimals[codes]), np.cumsum(np.r_[0, tokenizers.widths[codes]])
+        ends = widths[np.cumsum(np.bincount(self.of_group, first + second, self.parts).astype(np.int64))]
+        parts = np.array([written[a:b] for a, b in zip(np.r_[0, ends], ends)], object)[self.part]
+        ends = np.cumsum(np.bincount(self.text, minlength=self.texts))
+        return ["".join(parts[a:b])[:-1] for a, b in zip(np.r_[0, ends], ends)]
 
 
 def _chunked(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -210,9 +256,8 @@ class TokenAlignment:
         def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for chunk in pc.unique(batch["chunk"]):
-                    row, pair, _ = align(batch.filter(pc.equal(batch["chunk"], chunk))["text"], tokenizers()).links()
-                    found, documents = np.unique(np.unique(row << 32 | pair) & ((1 << 32) - 1), return_counts=True)
-                    yield pa.record_batch([np.full(len(found), chunk.as_py()), found, documents], names=["chunk", "pair", "documents"])
+                    pair, documents = Aligned(batch.filter(pc.equal(batch["chunk"], chunk))["text"], tokenizers()).documents()
+                    yield pa.record_batch([np.full(len(pair), chunk.as_py()), pair, documents], names=["chunk", "pair", "documents"])
 
         met = stored(self._docs.select("text", "chunk").mapInArrow(pairs, "chunk long, pair long, documents long")
                      .withColumn("bucket", F.shiftright("pair", SECOND_BITS) % BUCKETS), "token_pairs")
@@ -259,16 +304,15 @@ class TokenAlignment:
         answers = self._with_buckets(self._counted).applyInArrow(_look_up, "chunk long, pair long, count long, best boolean")
 
         def describe(docs: pa.Table, answers: pa.Table) -> pa.Table:
-            found = align(docs["text"], tokenizers())
-            row, pair, times = found.links()
+            found = Aligned(docs["text"], tokenizers())
+            part, pair, times = found.links()
             order = np.argsort(answers["pair"].to_numpy())
             _, at = member(pair, answers["pair"].to_numpy()[order])
-            count, best = (answers[c].to_numpy()[order][at] for c in ("count", "best"))
-            totals = np.zeros((3, found.texts), np.int64)
-            for total, values in zip(totals, (times, times * best, times * count)):
-                np.add.at(total, row, values)
-            tokens = [np.bincount(found.rows[g], minlength=found.texts) for g in (found.first_group, found.second_group)]
-            return pa.table([docs["key"], *tokens, np.bincount(found.rows, minlength=found.texts), *totals, pa.array(_written(found, tokenizers()))],
+            # parts of texts without tokens may have pairs that nothing was found for; they are not used
+            count, best = (answers[c].to_numpy()[order][at] if len(order) else 0 for c in ("count", "best"))
+            sums = [found.per_text(found.of_group, x) for x in (*found.tokens, 1)] + [
+                found.per_text(part, x) for x in (times, times * best, times * count)]
+            return pa.table([docs["key"], *sums, pa.array(found.written(tokenizers()), pa.string())],
                             names=["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
         key = self._docs.schema["key"].dataType.simpleString()
