@@ -85,6 +85,11 @@ def cramers_v_associations(spark: SparkSession, base_dir: str) -> DataFrame:
     return _per_table(spark, base_dir, cor.cramers_v)
 
 
+def binned_associations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cramér's V of all column pairs with a numeric column, cut into bins, in each staging table."""
+    return _per_table(spark, base_dir, cor.binned_associations)
+
+
 def missing_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
     return _per_table(spark, base_dir, pr.missing_patterns)
 
@@ -130,6 +135,7 @@ def profile_sections(df: DataFrame, keys: list[str] | None = None, bins: int = 3
         "pearson": cor.pearson(df),
         "spearman": cor.spearman(df),
         "cramers_v": cor.cramers_v(df),
+        "binned_associations": cor.binned_associations(df),
         "missing_patterns": pr.missing_patterns(df),
         "missing_correlations": cor.missing_indicator_correlations(df),
         "interactions": cor.interaction_bins(df, numbers, 10),

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelbrew.operators import correlations as cor
 from panelbrew.operators import pairs
 from panelbrew.operators import profile as pr
 from panelbrew.operators.alerts import column_alerts
+from panelbrew.plans.profile import binned_associations
 
 
 def test_spearman_matches_ranked_pearson(spark):
@@ -69,6 +72,55 @@ def test_cramers_v_matches_a_full_contingency_table(spark):
         assert got[(a, b)].n == n and got[(a, b)].v == pytest.approx(v)
 
 
+def plain_cramers_v(x: pd.Series, y: pd.Series) -> tuple[int, float | None]:
+    """Cramér's V from the whole table of two columns, numbers cut into ten bins."""
+    known = [s.notna() & (~np.isinf(s) if s.dtype != object else True) for s in (x, y)]
+    x, y = (s[known[0] & known[1]] for s in (x, y))
+
+    def binned(s: pd.Series) -> pd.Series:
+        if s.dtype == object or not len(s):
+            return s
+        low, high = s.min(), s.max()
+        return s * 0 if low == high else np.minimum(np.floor(10 * (s - low) / (high - low)), 9)
+
+    table = pd.crosstab(binned(x), binned(y)).to_numpy().astype(float)
+    if not table.size or min(table.shape) < 2:
+        return len(x), None
+    expected = np.outer(table.sum(1), table.sum(0)) / table.sum()
+    return len(x), np.sqrt(((table - expected) ** 2 / expected).sum() / (table.sum() * (min(table.shape) - 1)))
+
+
+def test_binned_associations_match_full_tables(spark):
+    rng = random.Random(7)
+    inf = float("inf")
+    rows = [(rng.choice("xyz "), rng.choice([None, 1, 2, 40]), rng.gauss(0, 1), rng.choice([inf, None, float("nan"), 3.5]),
+             None, rng.choice([0.0, 0.1, 0.3, 0.7, 1.0])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "s string, i int, d double, c double, e string, t double").withColumn("day", F.current_date())
+    frame = pd.DataFrame(rows, columns=["s", "i", "d", "c", "e", "t"]).astype({"s": object, "e": object, "i": float})
+    got = {(r.col_a, r.col_b): (r.n, r.v) for r in cor.binned_associations(df).collect()}
+    assert set(got) == {(a, b) for a, b in combinations("sidcet", 2) if (a, b) != ("s", "e")}
+    for (a, b), (n, v) in got.items():
+        rows_both, expected = plain_cramers_v(frame[a], frame[b])
+        assert n == rows_both and v == (expected if expected is None else pytest.approx(expected, abs=1e-9)), (a, b)
+    assert {(r.n, r.v) for r in cor.binned_associations(df.limit(0)).collect()} == {(0, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_binned_associations_of_the_staging_tables(spark, folder, request):
+    base = request.getfixturevalue(folder)
+    got = {tuple(r)[:3]: (r.n, r.v) for r in binned_associations(spark, base).collect()}
+    pairs = 0
+    for name in ("venta_historica", "base_clientes", "info_distritos", "datos_macro"):
+        frame = pd.read_parquet(f"{base}/{name}.parquet").drop(columns="fecha_carga", errors="ignore")
+        frame = frame.astype({c: float for c in frame.columns if pd.api.types.is_numeric_dtype(frame[c])})
+        for a, b in combinations(frame.columns, 2):
+            if frame[a].dtype == float or frame[b].dtype == float:
+                n, v = plain_cramers_v(frame[a], frame[b])
+                assert got[name, a, b] == (n, v if v is None else pytest.approx(v, abs=1e-9)), (name, a, b)
+                pairs += 1
+    assert pairs == len(got)
+
+
 def test_word_frequencies_count_occurrences_and_values(spark):
     # invented licence notes for the test
     df = spark.createDataFrame([("Con patente, con nota",), ("CON PATENTE",), ("con  patente",), (None,), ("señal-3",)],
