@@ -1,20 +1,20 @@
 """Exact and approximate quantiles per group.
 
 Exact quantiles use linear interpolation between order statistics (position p(n - 1),
-0-based, in sorted order), as pandas, NumPy and DuckDB's ``quantile_cont`` do. They are
-computed from value counts: the rows are first reduced to one row per group and distinct
-value (a partial aggregate, so repeated values cost nothing), then a running count over
-the sorted distinct values locates each requested position (see :func:`running_counts`).
+0-based, in sorted order), as pandas, NumPy and DuckDB's ``quantile_cont`` do. A sketch
+tells roughly where they lie, and only the values around them are sorted. Where value counts
+exist already, a running count over them locates each position (see :func:`running_counts`).
 ``approx_quantiles`` uses Spark's Greenwald-Khanna sketch for fixed memory.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelbrew.operators.common import join_null_safe
+from panelbrew.session import output_dir
+from panelbrew.sources.sinks import write_and_read
 
 
 def value_counts(long_df: DataFrame, groups: list[str], value: str = "value") -> DataFrame:
@@ -23,49 +23,26 @@ def value_counts(long_df: DataFrame, groups: list[str], value: str = "value") ->
                    .groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c")))
 
 
-# Largest number of distinct values per group sorted by a single task.
-SINGLE_SORT_MAX = 2_000_000
-# Range buckets per group when a group has more distinct values than that.
-RANGE_BUCKETS = 1024
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once; Spark then knows its size and sends a small table to every task."""
+    return write_and_read(df.sparkSession, df, output_dir(df.sparkSession, name))
 
 
-def running_counts(counts: DataFrame, groups: list[str], value: str = "value", weight: str = "_c",
-                   single_sort_max: int | None = None, buckets: int | None = None) -> DataFrame:
+def running_counts(counts: DataFrame, groups: list[str], value: str = "value", weight: str = "_c") -> DataFrame:
     """Add ``_hi`` (total weight of values <= this one) and ``_n`` (group total) to value counts.
 
-    ``counts`` has one row per group and distinct value. When every group has at most
-    ``single_sort_max`` distinct values, one window per group sorts them. Beyond that, no
-    single task may hold a whole group: values are cut into ``buckets`` ranges at sketch
-    quantiles of the group's distinct values (equal values always share a range), the
-    ranges' totals are prefix-summed (groups x buckets rows, broadcast), and each range
-    sorts only its own values.
+    ``counts`` has one row per group and distinct value. All rows are dealt out in sorted ranges, so no task
+    holds a large group. A range sorts its own values and adds what the group's earlier ranges hold.
     """
-    single_sort_max = SINGLE_SORT_MAX if single_sort_max is None else single_sort_max
-    buckets = RANGE_BUCKETS if buckets is None else buckets
-    # the size check and the sort below read the same counts: keep them instead of
-    # scanning twice (blocks lost with an executor are recomputed from the lineage)
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    largest = counts.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_sort_max:
-        w = Window.partitionBy(*groups).orderBy(value)
-        return counts.select(
-            "*", F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_hi"),
-            F.sum(weight).over(Window.partitionBy(*groups)).alias("_n"))
-    cuts = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*groups).agg(F.percentile_approx(value, cuts, 10 * buckets).alias("_bounds"))
-    # groups x buckets boundaries: bounded by the number of groups
-    tagged = join_null_safe(counts, F.broadcast(bounds), groups)
-    tagged = tagged.withColumn("_bk", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
-    totals = tagged.groupBy(*groups, "_bk").agg(F.sum(weight).alias("_bt"))
-    wg = Window.partitionBy(*groups).orderBy("_bk")
-    offsets = totals.select(
-        *groups, "_bk",
-        F.coalesce(F.sum("_bt").over(wg.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy(*groups)).alias("_n"))
-    placed = join_null_safe(tagged, F.broadcast(offsets), groups + ["_bk"])
-    wb = Window.partitionBy(*groups, "_bk").orderBy(value)
-    inside = F.sum(weight).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return placed.select(*counts.columns, (F.col("_off") + inside).alias("_hi"), "_n")
+    ranged = _stored(counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()), "ranged_counts")
+    totals = ranged.groupBy(*groups, "_range").agg(F.sum(weight).alias("_total"))
+    group = Window.partitionBy(*groups)
+    earlier = F.sum("_total").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = _stored(totals.select(*groups, "_range", F.coalesce(earlier, F.lit(0)).alias("_before"),
+                                    F.sum("_total").over(group).alias("_n")), "range_offsets")
+    own = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return join_null_safe(ranged, offsets, [*groups, "_range"]).select(
+        *counts.columns, (F.col("_before") + F.sum(weight).over(own)).alias("_hi"), "_n")
 
 
 def quantiles_from_counts(counts: DataFrame, groups: list[str], probs: dict[str, float],
@@ -93,12 +70,6 @@ def quantiles_from_counts(counts: DataFrame, groups: list[str], probs: dict[str,
         *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probs])
 
 
-def exact_quantiles(long_df: DataFrame, groups: list[str], probs: dict[str, float],
-                    value: str = "value") -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group; nulls are ignored."""
-    return quantiles_from_counts(value_counts(long_df, groups, value), groups, probs, value)
-
-
 def approx_quantiles(long_df: DataFrame, groups: list[str], probs: dict[str, float],
                      value: str = "value", accuracy: int = 10_000) -> DataFrame:
     """Quantiles taken from the data with rank error at most ``n / accuracy``."""
@@ -106,3 +77,41 @@ def approx_quantiles(long_df: DataFrame, groups: list[str], probs: dict[str, flo
     arr = F.percentile_approx(value, [float(probs[n]) for n in names], accuracy)
     out = long_df.where(F.col(value).isNotNull()).groupBy(*groups).agg(arr.alias("_qs"))
     return out.select(*groups, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
+
+
+# Rank error of the sketches that guide the selection, as 1 / SKETCH_ACCURACY of a group's values.
+SKETCH_ACCURACY = 2_000
+
+
+def exact_quantiles(long_df: DataFrame, groups: list[str], probs: dict[str, float], value: str = "value",
+                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group without sorting the values.
+
+    A sketch first brackets every quantile between two values a few ranks apart. A second pass counts what
+    lies below a bracket as one number and keeps only the values inside, so about ``8 / accuracy`` of a
+    group's values are sorted, whatever its size. Nulls are ignored; ``long_df`` is read twice.
+    """
+    reach = 3 / accuracy
+    known = long_df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_x"))
+    edges = [edge for p in probs.values() for edge in (max(p - reach, 0.0), min(p + reach, 1.0))]
+    sketches = known.groupBy(*groups).agg(F.count("*").alias("_n"), F.percentile_approx("_x", edges, accuracy).alias("_edges"))
+    bracketed = join_null_safe(known, _stored(sketches, "quantile_sketches"), groups)
+    short = F.col("_n") <= 2 * accuracy  # a bracket would be narrower than a rank
+    entries = [F.struct(F.lit(name).alias("_q"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("_pos"),
+                        F.when(short | (F.col("_x") >= F.col("_edges")[2 * k]), F.col("_x")).alias("_v"),
+                        (short | (F.col("_x") <= F.col("_edges")[2 * k + 1])).alias("_near"))
+               for k, (name, p) in enumerate(probs.items())]
+    counts = (bracketed.select(*groups, F.inline(F.array(*entries))).where("_near")
+              .groupBy(*groups, "_q", "_pos", "_v").agg(F.count("*").alias("_c")))
+    ordered = Window.partitionBy(*groups, "_q").orderBy(F.col("_v").asc_nulls_first())
+    upto = counts.withColumn("_hi", F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_hi") - F.col("_c") <= rank) & (rank < F.col("_hi")), F.col("_v")))
+
+    found = upto.groupBy(*groups, "_q", "_pos").agg(at(F.floor("_pos")).alias("_low"), at(F.ceil("_pos")).alias("_high"))
+    share = F.col("_pos") - F.floor("_pos")
+    inside = F.col("_low").isNotNull() & F.col("_high").isNotNull()
+    between = F.when(share == 0, F.col("_low")).otherwise(F.col("_low") + (F.col("_high") - F.col("_low")) * share)
+    each = found.withColumn("_v", F.when(inside, between).otherwise(F.raise_error(F.lit("a quantile lies outside its bracket"))))
+    return each.groupBy(*groups).agg(*(F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probs))

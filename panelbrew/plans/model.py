@@ -6,12 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbrew.functions.periods import month_index, timestamp_month_index, valid_period
-from panelbrew.operators.model import MACRO_FEATURES, SERIES_FEATURES, fit_growth_model, model_frame, score_customers
+from panelbrew.operators.backtest import backtest_errors, backtest_predictions
+from panelbrew.operators.enrich import enrich
+from panelbrew.operators.features import customer_features, monthly_volume
+from panelbrew.operators.model import (
+    MACRO_FEATURES,
+    SERIES_FEATURES,
+    TARGET,
+    fit_growth_model,
+    model_frame,
+    score_customers,
+)
+from panelbrew.plans.customers import known_month
 from panelbrew.plans.features import feature_table
 from panelbrew.session import output_dir
 from panelbrew.sources.schemas import BEER
 from panelbrew.sources.sinks import write_and_read
-from panelbrew.sources.tables import load_staging, run_query
+from panelbrew.sources.tables import load_staging, run_query, sales_extract
 
 # Default analyst statement: monthly volume and lines per category and mix.
 DEFAULT_SQL = """
@@ -57,3 +68,27 @@ def growth_potential_model(spark: SparkSession, base_dir: str, holdout_months: i
                          F.lit(metrics["rmse"]).alias("holdout_rmse"),
                          F.lit(metrics["rmse_no_change"]).alias("holdout_rmse_no_change"),
                          F.lit(metrics["n_train"]).cast("bigint").alias("n_train"))
+
+
+DISTRICT_FEATURES = ["indice_gse", "n_habitantes", "n_ptos_interes"]
+
+
+def backtest_inputs(spark: SparkSession, base_dir: str, sales: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Beer customer-months with the growth target, and the names of inputs that look at no later month.
+
+    ``sales`` replaces the sales table. ``licensed`` says whether the customer's licence status is known.
+    """
+    tables = load_staging(spark, base_dir)
+    rows = (tables.venta_historica if sales is None else sales).where(known_month())
+    features = enrich(customer_features(monthly_volume(sales_extract(rows, BEER))),
+                      tables.base_clientes, tables.info_distritos, tables.datos_macro)
+    inputs = [*SERIES_FEATURES, "licensed", *DISTRICT_FEATURES, *MACRO_FEATURES]
+    licensed = F.col("descr_flag_patente").isNotNull().cast("int")
+    frame = model_frame(features.withColumn("licensed", licensed), inputs)
+    return write_and_read(spark, frame, output_dir(spark, "backtest_frame")), inputs
+
+
+def growth_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the growth model at every past June and December, against predicting no change."""
+    frame, inputs = backtest_inputs(spark, base_dir)
+    return backtest_errors(backtest_predictions(frame, inputs, TARGET))

@@ -6,12 +6,13 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from panelbrew.operators import distributions as dist
 from panelbrew.operators import stats as st
-from panelbrew.operators.quantiles import exact_quantiles
+from panelbrew.operators.quantiles import exact_quantiles, running_counts
 
 
 def single(spark, values, dtype="double"):
@@ -116,20 +117,24 @@ def test_outlier_rows_are_bounded_and_ordered_by_key(spark):
     assert [r.row_key for r in both] == ["4", "7"]
 
 
-def test_bucketed_running_counts_match_a_single_sort(spark, monkeypatch):
-    from panelbrew.operators import quantiles as qmod
+def test_running_counts_match_a_sorted_list(spark):
     rng = random.Random(13)
     data = [(g, float(rng.randint(0, 40)), rng.randint(1, 5)) for g in ("a", "b", None) for _ in range(120)]
-    counts = spark.createDataFrame(data, "g string, value double, _c long") \
-                  .groupBy("g", "value").agg(F.sum("_c").alias("_c"))
-    single = {(r.g, r.value): (r._hi, r._n) for r in qmod.running_counts(counts, ["g"]).collect()}
-    bucketed = qmod.running_counts(counts, ["g"], single_sort_max=0, buckets=8).collect()
-    assert {(r.g, r.value): (r._hi, r._n) for r in bucketed} == single
-    monkeypatch.setattr(qmod, "SINGLE_SORT_MAX", 0)
-    monkeypatch.setattr(qmod, "RANGE_BUCKETS", 6)
-    df = spark.createDataFrame([(g, v) for g, v, _ in data], "g string, value double")
-    got = {r.g: r for r in exact_quantiles(df, ["g"], {"p10": 0.1, "p50": 0.5, "p95": 0.95}).collect()}
-    for g in ("a", "b", None):
-        values = np.array([v for k, v, _ in data if k == g])
-        assert got[g].p10 == pytest.approx(float(np.quantile(values, 0.1)))
-        assert got[g].p95 == pytest.approx(float(np.quantile(values, 0.95)))
+    counts = spark.createDataFrame(data, "g string, value double, _c long").groupBy("g", "value").agg(F.sum("_c").alias("_c"))
+    expected = {(g, v): (sum(c for h, w, c in data if h == g and w <= v), sum(c for h, _, c in data if h == g)) for g, v, _ in data}
+    assert {(r.g, r.value): (r._hi, r._n) for r in running_counts(counts, ["g"]).collect()} == expected
+
+
+@pytest.mark.parametrize("accuracy", [20, 2_000])
+def test_selected_quantiles_of_large_and_odd_groups(spark, accuracy):
+    rng = np.random.default_rng(5)
+    groups = {"normal": rng.normal(size=20_000), "ties": rng.integers(0, 3, 20_000).astype(float), "sorted": np.arange(20_000.0),
+              "tail": rng.pareto(0.5, 20_000), "one": np.array([4.0]), None: np.array([1.0, -2.0])}
+    data = [(g, float(v)) for g, values in groups.items() for v in values] + [("none", None), ("one", None)]
+    probs = {"low": 0.0, "p1": 0.01, "q1": 0.25, "median": 0.5, "p999": 0.999, "high": 1.0}
+    df = spark.createDataFrame(pd.DataFrame(data, columns=["g", "value"]).astype({"g": object}), "g string, value double").repartition(7)
+    df = df.withColumn("value", F.when(~F.isnan("value"), F.col("value")))
+    found = {r.g: r for r in exact_quantiles(df, ["g"], probs, accuracy=accuracy).collect()}
+    assert found.keys() == groups.keys()
+    for g, values in groups.items():
+        assert [found[g][name] for name in probs] == pytest.approx([float(np.quantile(values, p)) for p in probs.values()])
