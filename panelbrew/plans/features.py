@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelbrew.operators import features as ft
+from panelbrew.operators.drift import column_drift
 from panelbrew.operators.enrich import enrich
 from panelbrew.operators.quality import duplicate_keys, null_fractions
 from panelbrew.session import output_dir
@@ -166,6 +167,12 @@ def feature_table_checks(spark: SparkSession, base_dir: str) -> DataFrame:
         "null_frac", "rank", (F.col("rank") <= 10).alias("top10"))
 
 
+def feature_table_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month change of every beer feature, to catch a broken load before modelling."""
+    table = build_feature_table(spark, base_dir, BEER, "drift_features")
+    return column_drift(table, keys=tuple(KEY), codes=("id_barrio", "id_comuna"))
+
+
 def enriched_sales(spark: SparkSession, base_dir: str, category: int) -> DataFrame:
     tables = load_staging(spark, base_dir)
     fact = sales_extract(tables.venta_historica, category)
