@@ -8,11 +8,11 @@ expectation maximisation: pieces are counted by how likely each segmentation is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ CACHE_WORDS = 400_000
 UNDETERMINED = "und"
 
 START = "▁"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 

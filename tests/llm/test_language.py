@@ -41,10 +41,11 @@ def test_held_out_accuracy(spark, sf001):
 def test_odd_texts(spark):
     rows = [("en", "the cat and the dog " * 5), ("de", "der hund und die katze " * 5), ("de", None), (None, "x")]
     model = train(spark.createDataFrame(rows, "lang string, text string"), vocabulary())
-    texts = ["The dog", "die Katze", None, "", "123 !!", "hund" * 50_000, "漢字"]
+    texts = ["The dog", "die Katze", None, "", "123 !!", "hund" * 50_000, "漢字", "½ ² ① Ⅷ"]
     docs = spark.createDataFrame([(k, t, "z") for k, t in enumerate(texts)], "id int, text string, score string")
     found = {r.id: r for r in identify(docs, model, "id").collect()}
     assert [found[k].lang_pred for k in range(6)] == ["en", "de", "und", "und", "und", "de"]
+    assert found[7].lang_pred == "und"  # numerals, no letters
     assert all(0 <= r.score <= 1 for r in found.values())
     nothing = train(spark.createDataFrame([], "lang string, text string"), vocabulary())
     assert {r.lang_pred for r in identify(docs, nothing, "id").collect()} == {"und"}
