@@ -163,10 +163,10 @@ def profile_table(spark: SparkSession, df: DataFrame, name: str, path: str,
 
 
 def profile_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Profile the sales table in one call; the sections are written as separate tables."""
-    sales = read_staging_table(spark, base_dir, "venta_historica")
-    return profile_table(spark, sales, "venta_historica", output_dir(spark, "profile_bundle"),
-                         list(TABLE_KEYS["venta_historica"]))
+    """Profile all four staging tables in one call; the sections are written as separate tables."""
+    root = output_dir(spark, "profile_bundle")
+    return union_all([profile_table(spark, df, name, f"{root}/{name}", list(TABLE_KEYS[name]))
+                      for name, df in staging(spark, base_dir).items()])
 
 
 def profile_reports(spark: SparkSession, base_dir: str) -> DataFrame:

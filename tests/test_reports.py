@@ -10,6 +10,7 @@ from panelbrew.plans.profile import profile_bundle
 
 def test_profile_bundle_writes_every_section(spark, sf0001):
     index = profile_bundle(spark, sf0001).collect()
+    assert {r.dataset for r in index} == {"venta_historica", "base_clientes", "info_distritos", "datos_macro"}
     sections = {r.section for r in index}
     assert {"overview", "dictionary", "describe", "pearson", "spearman", "alerts", "sample", "duplicate_keys"} <= sections
     for r in index:
