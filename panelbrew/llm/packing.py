@@ -3,9 +3,9 @@
 Only the histogram of lengths decides which lengths share a sequence, so the plan is made
 from at most as many numbers as a sequence has tokens, whatever the number of documents. A
 configuration linear program covers the histogram: multiplicative weights raise the price of
-lengths that lag behind, a knapsack over the prices finds the best configuration, and it is
-used for whole sequences. What rounding leaves is packed best fit, longest first. Documents
-then find their place by their rank among those of equal length.
+lengths that lag behind, and a knapsack over the prices finds the best configurations. The
+solution is rounded to whole sequences, and what rounding leaves is packed best fit, longest
+first. Documents then find their place by their rank among those of equal length.
 """
 
 from __future__ import annotations
@@ -26,11 +26,14 @@ from panelbrew.llm.storage import stored
 SEQUENCE_TOKENS = 2048
 # Ends each document.
 END_ID = 0
-# Configurations priced, the share of a length that one of them takes, and the price change
-# of a length whose covered share is one off the mean.
-ROUNDS = 300
-STEP = 0.05
-LEARNING_RATE = 0.5
+# Price changes in the first solution and in each later one, the first change for a length that got nothing
+# (later ones shrink), and how far below the best a configuration may be worth.
+ROUNDS = 80
+MORE_ROUNDS = 16
+LEARNING_RATE = 0.3
+SLACK = 0.003
+# The program is solved again while it places this share of the tokens that are left.
+GOOD_PART = 0.1
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -61,52 +64,99 @@ def pieces(docs: DataFrame, tokens: int = SEQUENCE_TOKENS, tokenizer: str | None
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
-def _knapsack(prices: np.ndarray, tokens: int) -> np.ndarray:
-    """Lengths of the most valuable configuration; ``prices[l]`` is the price of length ``l``."""
-    value, choice = np.zeros(tokens + 1), np.zeros(tokens + 1, np.int64)
+def _knapsack(prices: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every room from 0 to ``tokens``: the value of its best filling, a length in it, and the tokens used.
+
+    ``prices[l]`` is the price of length ``l``, 0 if there is none.
+    """
+    lengths = np.flatnonzero(prices)
+    offered = prices[lengths]
+    fitting = np.searchsorted(lengths, np.arange(tokens + 1), side="right")
+    value, choice, used = np.zeros(tokens + 1), np.zeros(tokens + 1, np.int64), np.zeros(tokens + 1, np.int64)
     for room in range(1, tokens + 1):
-        worth = value[room - 1::-1] + prices[1:room + 1]
-        best = int(np.argmax(worth))
-        if worth[best] > value[room - 1]:
-            value[room], choice[room] = worth[best], best + 1
-        else:
-            value[room] = value[room - 1]
-    out, room = [], tokens
-    while room > 0:
-        if choice[room]:
-            out.append(choice[room])
-        room -= max(1, choice[room])
-    return np.array(out, np.int64)
+        value[room], used[room] = value[room - 1], used[room - 1]
+        if fitting[room]:
+            worth = value[room - lengths[:fitting[room]]] + offered[:fitting[room]]
+            best = worth.argmax()
+            if worth[best] > value[room]:
+                value[room], choice[room], used[room] = worth[best], lengths[best], room
+    return value, choice, used
+
+
+def _program(left: np.ndarray, tokens: int, weight: np.ndarray, turns: range) -> Iterator[tuple[np.ndarray, int]]:
+    """Solve the configuration program on a histogram; yield configurations and their rounded numbers.
+
+    Each round, every length asks for the best configuration that holds it, and gets it if that is nearly
+    the best of all. Lengths that were given too little become dearer, the others cheaper. The solution is
+    the mean of the second half of the rounds; its fractions are added up and rounded as they come.
+    ``weight``, the price per token of each length, is changed in place, so the next solution starts from it.
+    """
+    lengths = np.flatnonzero(left)
+    demand = left[lengths].astype(float)
+    sequences = (demand * lengths).sum() / tokens
+    rounded, warm = 0.5, turns[len(turns) // 2]
+    for turn in turns:
+        prices = np.zeros(tokens + 1)
+        prices[lengths] = lengths * weight[lengths]
+        value, choice, used = _knapsack(prices, tokens)
+        good = np.flatnonzero(prices[lengths] + value[tokens - lengths] >= (1 - SLACK) * value[tokens])
+        amount = demand[good] * lengths[good]
+        amount *= sequences / amount.sum()
+        held, room = [lengths[good]], used[tokens - lengths[good]]
+        while room.any():
+            held.append(choice[room])
+            room = used[room - choice[room]]
+        contents = np.array(held)
+        supply = np.bincount(contents.ravel(), np.broadcast_to(amount, contents.shape).ravel(), tokens + 1)[lengths]
+        weight[lengths] *= np.exp(LEARNING_RATE / np.sqrt(turn + 1) * np.clip(1 - supply / demand, -1, 1))
+        if turn >= warm:
+            running = rounded + np.cumsum(amount) / (turns.stop - warm)
+            times = np.diff(np.floor(running), prepend=0).astype(np.int64)
+            rounded = running[-1] % 1
+            for k in np.flatnonzero(times):
+                yield contents[contents[:, k] > 0, k], int(times[k])
+
+
+def planned(histogram: np.ndarray, tokens: int) -> tuple[dict[tuple[int, ...], int], np.ndarray]:
+    """Sequences that the program fills, and the pieces that its rounding leaves.
+
+    The program is solved again on what is left for as long as that places a good part of it.
+    """
+    left, plan = histogram.astype(np.int64), defaultdict(int)
+    length, weight, turns = np.arange(tokens + 1), np.ones(tokens + 1), range(ROUNDS)
+    while left.any():
+        before = (left * length).sum()
+        for content, times in _program(left.copy(), tokens, weight, turns):
+            each, copies = np.unique(content, return_counts=True)
+            times = min(times, int((left[each] // copies).min()))
+            if times:
+                plan[tuple(np.repeat(each, copies)[::-1].tolist())] += times
+                left[each] -= times * copies
+        turns = range(turns.stop, turns.stop + MORE_ROUNDS)
+        if (left * length).sum() > (1 - GOOD_PART) * before:
+            break
+    return plan, left
 
 
 def configurations(histogram: np.ndarray, tokens: int = SEQUENCE_TOKENS) -> list[tuple[tuple[int, ...], int]]:
     """Configurations (lengths in one sequence) and how many sequences use each.
 
     ``histogram[l]`` counts the pieces of length ``l``; together the configurations hold
-    exactly those.
+    exactly those. Should rounding cost more sequences than plain best fit needs, that is the plan.
+    """
+    plan, left = planned(histogram, tokens)
+    plans = _best_fit(left, tokens, plan), _best_fit(histogram.astype(np.int64), tokens)
+    return min(plans, key=lambda found: sum(times for _, times in found))
+
+
+def _best_fit(left: np.ndarray, tokens: int, begun: dict[tuple[int, ...], int] | None = None) -> list[tuple[tuple[int, ...], int]]:
+    """Best fit, longest first, on counts, into sequences already begun and new ones.
+
+    Sequences with equal contents are handled at once.
     """
-    left, plan = histogram.astype(np.int64), defaultdict(int)
-    length = np.arange(tokens + 1)
-    frequent = left > 0
-    for _ in range(ROUNDS):
-        if not frequent.any():
-            break
-        share = np.divide(left, histogram, out=np.zeros(tokens + 1), where=histogram > 0)
-        mean = (share * left * length).sum() / (left * length).sum()
-        prices = np.where(frequent, length * np.exp(LEARNING_RATE * (share - mean)), 0)
-        chosen, copies = np.unique(_knapsack(prices, tokens), return_counts=True)
-        times = int((STEP * left[chosen] / copies).min())
-        if times:
-            plan[tuple(np.repeat(chosen, copies)[::-1].tolist())] += times
-            left[chosen] -= times * copies
-        else:  # too few are left to repeat this: rounding takes care of them
-            frequent[chosen[STEP * left[chosen] < copies]] = False
-    return [*plan.items(), *_best_fit(left, tokens)]
-
-
-def _best_fit(left: np.ndarray, tokens: int) -> list[tuple[tuple[int, ...], int]]:
-    """Best fit, longest first, on counts: sequences with equal contents are handled at once."""
     rooms: dict[int, list[tuple[tuple[int, ...], int]]] = defaultdict(list)
+    for content, times in (begun or {}).items():
+        rooms[tokens - sum(content)].append((content, times))
     for length in np.flatnonzero(left)[::-1].tolist():
         count = int(left[length])
         for room in sorted(r for r in rooms if r >= length):

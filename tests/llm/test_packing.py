@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from panelbrew.llm.bpe import tokenizer_file
-from panelbrew.llm.packing import _best_fit, configurations, pack, pack_documents
+from panelbrew.llm.packing import _best_fit, configurations, pack, pack_documents, planned
 
 
 def held(plan):
@@ -39,6 +39,16 @@ def test_the_program_beats_best_fit_on_few_lengths():
     assert sum(times for _, times in configurations(histogram, 256)) < 0.95 * greedy
 
 
+def test_the_program_places_most_tokens_of_many_rare_lengths():
+    lengths = np.minimum(np.random.default_rng(2).lognormal(5, 1, 6000).astype(int) + 1, 512)
+    histogram = np.bincount(lengths, minlength=513)
+    plan, left = planned(histogram, 512)
+    assert held(plan.items()) + Counter({k: int(n) for k, n in enumerate(left) if n}) == held([(lengths.tolist(), 1)])
+    assert (left * np.arange(513)).sum() < 0.2 * lengths.sum()
+    greedy = sum(times for _, times in _best_fit(histogram.copy(), 512))
+    assert sum(times for _, times in configurations(histogram, 512)) <= 1.002 * greedy
+
+
 def test_documents_are_whole_and_in_place(spark):
     texts = [None, "", "short text", "word " * 90, "a b c " * 40, "short text"] + [f"n{k} " * (k % 37) for k in range(200)]
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, offset int")
