@@ -1,4 +1,4 @@
-"""Customer jobs: resolved master, assortment gaps, cohorts, yearly growth and growth by outlet type."""
+"""Customer jobs: resolved master, assortments, cohorts, yearly growth, volume classes and potential."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from panelbrew.functions.periods import month_index, timestamp_month_index, valid_period
 from panelbrew.operators import customers as cu
 from panelbrew.operators import features as ft
+from panelbrew.operators import rankings
+from panelbrew.operators.baskets import affinity_rules
 from panelbrew.plans.features import category_panel, sales
 from panelbrew.session import output_dir
 from panelbrew.sources.schemas import BEER, NON_ALCOHOLIC
@@ -56,3 +58,20 @@ def customer_segment_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = ft.customer_features(category_panel(spark, base_dir))
     return cu.segment_growth(panel, read_staging_table(spark, base_dir, "base_clientes"),
                              read_staging_table(spark, base_dir, "info_distritos"))
+
+
+def customer_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each year's customers ranked by volume, their class A, B or C, and the class of the year before."""
+    return rankings.abc_classes(sales(spark, base_dir))
+
+
+def customer_peer_potential(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beer volume that outlets lack to the best quarter of their peers in the last twelve months."""
+    beer = sales(spark, base_dir).where((F.col("id_categoria") == BEER) & known_month())
+    return rankings.peer_potential(beer, read_staging_table(spark, base_dir, "base_clientes"),
+                                   read_staging_table(spark, base_dir, "info_distritos"))
+
+
+def product_affinity_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that customers buy in the same month, as rules that name the missing one."""
+    return affinity_rules(sales(spark, base_dir))

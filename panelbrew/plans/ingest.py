@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelbrew.operators import ingest as ig
+from panelbrew.operators import load_audits as la
 from panelbrew.operators.incremental import refresh_through
 from panelbrew.session import output_dir
 from panelbrew.sources.schemas import BEER
@@ -44,6 +44,11 @@ def load_lag_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return ig.load_lag(sales(spark, base_dir))
 
 
+def feed_store(spark: SparkSession, job: str, base_dir: str) -> str:
+    """Folder of what a job keeps between runs, one per source folder, so different feeds never mix."""
+    return output_dir(spark, f"{job}/{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def load_cutoffs(sales_df: DataFrame, loads: int = 4) -> list:
     """``loads`` evenly spaced load cutoffs ending at the last load time."""
     bounds = sales_df.agg(F.min("fecha_carga").alias("lo"), F.max("fecha_carga").alias("hi")).first()
@@ -57,8 +62,14 @@ def incremental_feature_refresh(spark: SparkSession, base_dir: str, loads: int =
     """Beer features refreshed load by load; the last load ends at the newest row."""
     beer = sales(spark, base_dir).where(F.col("id_categoria") == BEER)
     cutoffs = load_cutoffs(beer, loads)
-    # one store per source folder, so versions of different feeds never mix
-    feed = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    return refresh_through(spark, beer, output_dir(spark, f"incremental_feature_refresh/{feed}"), cutoffs)
+    return refresh_through(spark, beer, feed_store(spark, "incremental_feature_refresh", base_dir), cutoffs)
 
 
+def load_audit_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, missing values and distinct values of every monthly load and of all loads up to it.
+
+    Audits are kept in a store. A run reads only the newest load in it and later ones.
+    """
+    store = feed_store(spark, "load_audit_history", base_dir)
+    la.store_new_audits(sales(spark, base_dir), store)
+    return la.audit_history(la.stored_audits(spark, store))

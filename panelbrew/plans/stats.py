@@ -10,6 +10,8 @@ from panelbrew.operators import distributions as dist
 from panelbrew.operators import stats as st
 from panelbrew.operators.common import union_all, with_table_name
 from panelbrew.operators.quantiles import approx_quantiles
+from panelbrew.operators.seasons import seasonal_decomposition
+from panelbrew.plans.customers import known_month
 from panelbrew.sources.schemas import BEER, NON_ALCOHOLIC, TABLE_KEYS
 from panelbrew.sources.tables import load_staging, read_staging_table
 
@@ -77,6 +79,11 @@ def mix_trend_series(spark: SparkSession, base_dir: str,
     return union_all([st.trend_series(sales, c) for c in categories])
 
 
+def mix_seasonal_decomposition(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trend, season and remainder of each product mix's monthly volume."""
+    return seasonal_decomposition(read_staging_table(spark, base_dir, "venta_historica").where(known_month()))
+
+
 def approx_volume_quartiles_by_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch quartiles of volume per mix (rank error below 1%), exact counts."""
     sales = read_staging_table(spark, base_dir, "venta_historica")
