@@ -30,6 +30,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
+def dimension_side(df: DataFrame) -> DataFrame:
+    """``df`` as the side of a join that tasks look keys up in.
+
+    Small ones are broadcast. Of a larger one, a task holds its share in a hash table; the fact's
+    rows stream past it and are never sorted, so memory doesn't depend on their number.
+    """
+    return F.broadcast(df) if has_at_most(df, BROADCAST_MAX_ROWS) else df.hint("shuffle_hash")
+
+
 def customer_dimension(customers: DataFrame, districts: DataFrame,
                        district_key: str = "id_barrio") -> DataFrame:
     """Customers left-joined to their district: all customer columns, then district measures."""
@@ -50,6 +59,6 @@ def enrich(fact: DataFrame, customers: DataFrame, districts: DataFrame, macro: D
     dim = customer_dimension(customers, districts, district_key)
     macro_cols = [c for c in macro.columns if c != period_key]
     dim_cols = [c for c in dim.columns if c != customer_key]
-    joined = (fact.join(broadcast_if_small(dim), on=customer_key, how="left")
+    joined = (fact.join(dimension_side(dim), on=customer_key, how="left")
                   .join(broadcast_if_small(macro), on=period_key, how="left"))
     return joined.select(*fact.columns, *dim_cols, *macro_cols)
