@@ -5,6 +5,11 @@ from __future__ import annotations
 import pytest
 
 from panelbrew.plans import profile
+from panelbrew.operators.common import numeric_long
+from panelbrew.operators.distributions import column_boxes, histogram
+from panelbrew.operators.profile import extreme_values, numeric_profile
+from panelbrew.operators.quantiles import ranked_values
+from panelbrew.operators.stats import describe
 from panelbrew.plans.profile import profile_bundle
 
 
@@ -29,3 +34,19 @@ def test_profile_reports_hold_rank_correlations(spark, monkeypatch):
     for r in found:
         row = spark.read.parquet(r.path).first()
         assert (row.col_a, row.col_b, row.n) == ("a", "b", 4) and row.rho == pytest.approx(0.4)
+
+
+def test_sections_from_ranked_values_equal_those_from_the_table(spark):
+    inf, nan = float("inf"), float("nan")
+    rows = [(1.0, 5), (1.0, 7), (2.5, None), (inf, 5), (-inf, 5), (-inf, 9), (nan, 1), (None, 2), (4.0, 8), (9.5, 8)]
+    df = spark.createDataFrame(rows, "x double, k int")
+    ranked = ranked_values(numeric_long(df, ["x", "k"]), ["col"])
+
+    def table(found):
+        return sorted(map(str, found.collect()))
+
+    assert table(describe(df, ranked=ranked)) == table(describe(df))
+    assert table(numeric_profile(df, ranked=ranked)) == table(numeric_profile(df))
+    assert table(extreme_values(df, ranked=ranked)) == table(extreme_values(df))
+    assert table(histogram(df, ["x", "k"], 4, ranked)) == table(histogram(df, ["x", "k"], 4))
+    assert table(column_boxes(df, ["x", "k"], ranked=ranked)) == table(column_boxes(df, ["x", "k"]))
