@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from panelbrew.operators.baskets import affinity_rules
+from panelbrew.operators.baskets import affinity_rules, frequent_sets
 from panelbrew.plans import customers as jobs
 from panelbrew.plans import stats
 from tests.test_customers import FOLDERS, known, rows_of, tidy, valid, volume
@@ -91,6 +91,20 @@ def test_affinity_rules_name_every_frequent_set(spark):
     assert affinity_rules(sales.limit(0)).collect() == []
 
 
+def test_frequent_sets_are_counted_over_all_batches(spark):
+    rng = np.random.default_rng(9)
+    codes = [3, 5, 2**40, 11, 12]
+    baskets = [sorted(codes[p] for p in np.flatnonzero(rng.random(5) < 0.6)) for _ in range(301)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "30")
+    try:
+        rows = spark.createDataFrame([(b[::-1],) for b in baskets], "items array<bigint>").repartition(3)
+        found = {tuple(r["items"]): r["freq"] for r in frequent_sets(rows, 40).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    counts = Counter(items for b in baskets for size in range(1, 6) for items in combinations(b, size))
+    assert found == {items: n for items, n in counts.items() if n >= 40} and max(map(len, found)) > 2
+
+
 @FOLDERS
 def test_seasonal_decomposition(spark, folder, request):
     base = request.getfixturevalue(folder)
