@@ -9,6 +9,8 @@ large share of the sales lines contributes at most one row per month to the wind
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,20 @@ def monthly_volume(sales: DataFrame, keys: tuple[str, ...] = (CUSTOMER, PERIOD),
     return rows.groupBy(*keys).agg(*aggs)
 
 
+# Sales lines whose customer-months one task holds at most, on average. Joined features take about 0.4 KB per line.
+LINES_PER_TASK = 1_000_000
+
+
+def deal_out_customers(panel: DataFrame, lines: int) -> DataFrame:
+    """``panel`` in as many parts by customer as its ``lines`` of sales need, so that tasks don't grow with the table.
+
+    Spark sizes its tasks by the few narrow columns of the panel, though the features and everything joined to
+    them stay in the same tasks. A panel that the cores hold at once is left as it is.
+    """
+    parts = math.ceil(lines / LINES_PER_TASK)
+    return panel if parts <= panel.sparkSession.sparkContext.defaultParallelism else panel.repartition(parts, CUSTOMER)
+
+
 def customer_window(customer: str = CUSTOMER, period: str = PERIOD) -> Window:
     return Window.partitionBy(customer).orderBy(period)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelbrew.functions.periods import month_index, timestamp_month_index, valid_period
 from panelbrew.operators.backtest import backtest_errors, backtest_predictions
 from panelbrew.operators.enrich import enrich
-from panelbrew.operators.features import customer_features, monthly_volume
+from panelbrew.operators.features import customer_features, deal_out_customers, monthly_volume
 from panelbrew.operators.model import (
     MACRO_FEATURES,
     SERIES_FEATURES,
@@ -79,8 +79,9 @@ def backtest_inputs(spark: SparkSession, base_dir: str, sales: DataFrame | None
     ``sales`` replaces the sales table. ``licensed`` says whether the customer's licence status is known.
     """
     tables = load_staging(spark, base_dir)
-    rows = (tables.venta_historica if sales is None else sales).where(known_month())
-    features = enrich(customer_features(monthly_volume(sales_extract(rows, BEER))),
+    lines = tables.venta_historica if sales is None else sales
+    panel = deal_out_customers(monthly_volume(sales_extract(lines.where(known_month()), BEER)), lines.count())
+    features = enrich(customer_features(panel),
                       tables.base_clientes, tables.info_distritos, tables.datos_macro)
     inputs = [*SERIES_FEATURES, "licensed", *DISTRICT_FEATURES, *MACRO_FEATURES]
     licensed = F.col("descr_flag_patente").isNotNull().cast("int")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
+
 from panelbrew.operators import features as ft
 
 SALES = "id_categoria int, id_cliente bigint, id_periodo int, liq_um double"
@@ -118,3 +120,14 @@ def test_future_change_only_moves_forward_looking_columns(spark):
     for ra, rb in zip(a[:-1], b[:-1]):
         diff = {k for k in ra.asDict() if ra[k] != rb[k]}
         assert diff <= forward
+
+
+def test_large_panels_are_dealt_out_by_their_size(spark):
+    rows = [(customer, 202301 + month, float(customer * month % 7)) for customer in range(60) for month in range(12)]
+    panel = spark.createDataFrame(rows, "id_cliente long, id_periodo int, volumen double")
+    dealt = ft.deal_out_customers(panel, 23 * ft.LINES_PER_TASK)
+    features = ft.customer_features(dealt)
+    parts = features.select("id_cliente", F.spark_partition_id().alias("part")).distinct()
+    assert features.rdd.getNumPartitions() == 23 and parts.count() == 60
+    assert sorted(map(str, features.collect())) == sorted(map(str, ft.customer_features(panel).collect()))
+    assert ft.deal_out_customers(panel, ft.LINES_PER_TASK) is panel
