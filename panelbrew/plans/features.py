@@ -123,7 +123,7 @@ def feature_table(spark: SparkSession, base_dir: str, category: int = BEER) -> D
     """Monthly panel, its 19 derived columns and the customer, district and macro columns."""
     tables = load_staging(spark, base_dir)
     panel = ft.monthly_volume(sales_extract(tables.venta_historica, category))
-    feats = ft.customer_features(panel)
+    feats = ft.customer_features(ft.deal_out_customers(panel, tables.venta_historica.count()))
     return enrich(feats, tables.base_clientes, tables.info_distritos, tables.datos_macro)
 
 
